@@ -1,0 +1,63 @@
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duck(base: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(base, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return ("-", "")
+    if isinstance(v, decimal.Decimal):
+        return ("n", float(round(v, 6)))
+    if isinstance(v, float):
+        return ("n", None if math.isnan(v) else round(v, 6))
+    if isinstance(v, bool):
+        return ("b", v)
+    if isinstance(v, int):
+        return ("n", float(v))
+    if isinstance(v, dt.datetime):
+        return ("t", v.replace(tzinfo=None).isoformat())
+    if isinstance(v, dt.date):
+        return ("d", v.isoformat())
+    if isinstance(v, (list, tuple)):
+        return ("l", tuple(_norm(x) for x in v))
+    return ("s", v)
+
+
+def _key(row):
+    return repr(row)
+
+
+def rows_of_spark(df):
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+
+
+def rows_of_duck(con, sql):
+    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
+
+
+def assert_same(df, base: str, sql: str, limit: int = 5):
+    got = rows_of_spark(df)
+    want = rows_of_duck(duck(base), sql)
+    if got != want:
+        gs, ws = set(got), set(want)
+        extra = [r for r in got if r not in ws][:limit]
+        missing = [r for r in want if r not in gs][:limit]
+        raise AssertionError(
+            f"rows differ: spark {len(got)} vs duckdb {len(want)}\nonly spark: {extra}\nonly duckdb: {missing}"
+        )
