@@ -29,7 +29,7 @@ def enrich_left(fact: DataFrame, dim: DataFrame, keys: Sequence[str], marker: st
     """
     if marker:
         dim = dim.withColumn(marker, F.lit(True))
-    out = fact.join(dim, list(keys), "left")
+    out = fact.join(dim, list(keys), "left").select(*fact.columns, *[c for c in dim.columns if c not in keys])
     if marker:
         out = out.withColumn(marker, F.coalesce(F.col(marker), F.lit(False)))
     return out
@@ -88,12 +88,13 @@ def join_within_days(
 
     An equi-join on the key plus a range condition: Spark hashes on the key and evaluates the range per match.
     """
+    a = anchors.withColumnRenamed(key, "_anchor_key")
     cond = (
-        (events[key] == anchors[key])
-        & (events[event_date] >= anchors[anchor_date])
-        & (events[event_date] <= F.date_add(anchors[anchor_date], days))
+        (events[key] == a["_anchor_key"])
+        & (events[event_date] >= a[anchor_date])
+        & (events[event_date] <= F.date_add(a[anchor_date], days))
     )
-    return events.join(anchors, cond, "inner").drop(anchors[key])
+    return events.join(a, cond, "inner").drop("_anchor_key")
 
 
 def attach_group_min(df: DataFrame, key: str, value: Column, name: str) -> DataFrame:

@@ -61,9 +61,10 @@ def mark_known_keys(
     keys never match. The join strategy is left to the optimizer: a small parent is broadcast at run time, a large
     one is shuffled, and a hot child key is split by adaptive skew handling.
     """
-    parents = parent_keys.select(*keys).where(F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False))
+    parents = parent_keys.select(*keys).dropna(subset=list(keys))
     parents = parents.dropDuplicates(list(keys)).withColumn(marker, F.lit(True))
-    return child.join(parents, list(keys), "left").withColumn(marker, F.coalesce(F.col(marker), F.lit(False)))
+    joined = child.join(parents, list(keys), "left").withColumn(marker, F.coalesce(F.col(marker), F.lit(False)))
+    return joined.select(*child.columns, marker)
 
 
 def split_foreign_key(
@@ -71,7 +72,11 @@ def split_foreign_key(
 ) -> tuple[DataFrame, DataFrame]:
     """Children whose key exists among the parents, and orphans (null or unknown key); each child row once."""
     parents = parent_keys.select(*keys).dropDuplicates(list(keys))
-    return child.join(parents, list(keys), "left_semi"), child.join(parents, list(keys), "left_anti")
+    cols = child.columns
+    return (
+        child.join(parents, list(keys), "left_semi").select(*cols),
+        child.join(parents, list(keys), "left_anti").select(*cols),
+    )
 
 
 def split_active_parents(
@@ -79,7 +84,11 @@ def split_active_parents(
 ) -> tuple[DataFrame, DataFrame]:
     """Parents with at least one child, and parents with none."""
     children = child_keys.select(*keys).dropDuplicates(list(keys))
-    return parent.join(children, list(keys), "left_semi"), parent.join(children, list(keys), "left_anti")
+    cols = parent.columns
+    return (
+        parent.join(children, list(keys), "left_semi").select(*cols),
+        parent.join(children, list(keys), "left_anti").select(*cols),
+    )
 
 
 def split_allow_list(
@@ -100,7 +109,8 @@ def split_allow_list(
     )
     out = df.withColumn("_allow_key", match_key(column))
     out = out.join(broadcast_if_small(keys), "_allow_key", "left")
-    return out.withColumn(flag, F.coalesce(F.col("_allow_hit"), F.lit(False))).drop("_allow_key", "_allow_hit")
+    flagged = out.withColumn(flag, F.coalesce(F.col("_allow_hit"), F.lit(False)))
+    return flagged.select(*df.columns, flag)
 
 
 def profile_counts(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
