@@ -10,11 +10,26 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def write_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the dataset at ``path``."""
+def cluster_for_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Range-partition rows by the partition columns plus a row hash before a partitioned write.
+
+    Each write task then holds a contiguous run of partition values, so a value gets few files, many small values
+    share a task, and a large value is split over several tasks by the hash instead of landing in one.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    # An explicit task count: adaptive coalescing would fold a small input into one task writing every file.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *[F.col(c) for c in partition_by], row_hash)
+
+
+def write_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster: bool = False) -> None:
+    """Replace the dataset at ``path``; ``cluster`` first groups rows by partition value (many-valued keys)."""
+    if partition_by and cluster:
+        df = cluster_for_partitions(df, partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -32,7 +47,7 @@ def write_append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions of ``path`` stay as stored."""
     (
-        df.write.mode("overwrite")
+        cluster_for_partitions(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -52,9 +67,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
         raise
 
 
-def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster: bool = False) -> DataFrame:
     """Write ``df`` to ``path`` and return the table read back: a durable cut of the lineage."""
-    write_overwrite(df, path, partition_by)
+    write_overwrite(df, path, partition_by, cluster)
     return df.sparkSession.read.parquet(path)
 
 
