@@ -190,12 +190,15 @@ def customer_gold_diff(spark: SparkSession, base: str) -> DataFrame:
     return o.join(n, "customer_id", "full").select("customer_id", "old_txn_cnt", "old_total", "new_txn_cnt", "new_total")
 
 
-CUSTOMER_GOLD_DIFF_SQL = _sql("""
-, old_ledger AS (
+# The ledger as built from the rows landed before 2025-07-01 (columns of tagged_txns).
+EARLY_LEDGER_CTE = """
+, early_ledger AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingest_ts DESC, amount_dec DESC,
           merchant DESC, customer_id DESC, txn_ts_ts DESC, txn_type DESC NULLS LAST) AS rn
-        FROM tagged_txns WHERE quarantine_reason IS NULL AND ingest_ts < TIMESTAMP '2025-07-01 00:00:00') WHERE rn = 1),
-o AS (SELECT customer_id, count(*) AS c, CAST(sum(amount_dec) AS DECIMAL(38,2)) AS s FROM old_ledger GROUP BY 1),
+        FROM tagged_txns WHERE quarantine_reason IS NULL AND ingest_ts < TIMESTAMP '2025-07-01 00:00:00') WHERE rn = 1)"""
+
+CUSTOMER_GOLD_DIFF_SQL = _sql(EARLY_LEDGER_CTE + """,
+o AS (SELECT customer_id, count(*) AS c, CAST(sum(amount_dec) AS DECIMAL(38,2)) AS s FROM early_ledger GROUP BY 1),
 n AS (SELECT customer_id, count(*) AS c, CAST(sum(amount) AS DECIMAL(38,2)) AS s FROM ledger GROUP BY 1)
 SELECT coalesce(o.customer_id, n.customer_id) AS customer_id, o.c AS old_txn_cnt, o.s AS old_total,
        n.c AS new_txn_cnt, n.s AS new_total FROM o FULL JOIN n ON o.customer_id = n.customer_id""")
@@ -219,6 +222,17 @@ def classify_txn_changes(spark: SparkSession, base: str) -> DataFrame:
     return labelled.select("txn_id", "ingest_ts", "txn_date", "amount", "change_type")
 
 
+CLASSIFY_TXN_CHANGES_SQL = _sql(EARLY_LEDGER_CTE + """
+SELECT b.txn_id, b.ingest_ts, b.txn_date, b.amount_dec AS amount,
+  CASE WHEN o.txn_id IS NOT NULL AND b.customer_id IS NOT DISTINCT FROM o.customer_id
+            AND b.txn_ts_ts IS NOT DISTINCT FROM o.txn_ts_ts AND b.amount_dec IS NOT DISTINCT FROM o.amount_dec
+            AND b.merchant IS NOT DISTINCT FROM o.merchant AND b.txn_type IS NOT DISTINCT FROM o.txn_type THEN 'unchanged'
+       WHEN o.txn_id IS NOT NULL THEN 'updated'
+       WHEN b.txn_date <= (SELECT max(txn_date) FROM early_ledger) THEN 'late' ELSE 'new' END AS change_type
+FROM (SELECT DISTINCT * FROM tagged_txns WHERE quarantine_reason IS NULL
+      AND ingest_ts >= TIMESTAMP '2025-07-01 00:00:00') b LEFT JOIN early_ledger o USING (txn_id)""")
+
+
 def replay_check(spark: SparkSession, base: str) -> DataFrame:
     """Upsert the good rows landed from 2025-07-01 into the earlier ledger twice and compare the results."""
     target, changes = _split_at_cut(Tables(spark, base))

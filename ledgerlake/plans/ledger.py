@@ -168,16 +168,19 @@ def ledger(feed: DataFrame, known: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ queries
 
-def q_silver_customers(spark: SparkSession, base: str) -> DataFrame:
+def build_silver_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Silver customers of the raw customer extract in ``base``."""
     return Tables(spark, base).silver_customers
 
 
-def q_typed_txns(spark: SparkSession, base: str) -> DataFrame:
+def typed_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Raw transactions of ``base`` with parsed time, date and amount; bad text becomes null."""
     t = typed_txns(Tables(spark, base).txn_feed)
     return t.select("txn_id", "customer_id", "txn_ts_ts", "txn_date", F.col("amount_dec").alias("amount"), "merchant")
 
 
-def q_ledger(spark: SparkSession, base: str) -> DataFrame:
+def build_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """The transaction ledger of the raw tables in ``base``."""
     return Tables(spark, base).ledger
 
 
