@@ -94,9 +94,16 @@ def read_version(spark: SparkSession, state: IncrementState, name: str, ddl: str
     return spark.read.schema(ddl).parquet(state.table(name, version))
 
 
-def latest_commit(spark: SparkSession, state: IncrementState) -> tuple[str | None, dt.date]:
-    """Version written by the last committed batch and the mark after it (default 1900-01-01)."""
-    row = read_run_log(spark, state).orderBy(F.col("ingest_date").desc()).select("version", "watermark_after").first()
+def latest_commit(spark: SparkSession, state: IncrementState, before: dt.date | None = None) -> tuple[str | None, dt.date]:
+    """Version written by the last committed batch (dated before ``before`` when given) and the mark after it.
+
+    A commit reads the state left by the batches before its first one, so a retry of a commit whose run-log
+    rows already exist recomputes the same result instead of reading the version it is about to rewrite.
+    """
+    log = read_run_log(spark, state)
+    if before is not None:
+        log = log.where(F.col("ingest_date") < F.lit(before))
+    row = log.orderBy(F.col("ingest_date").desc()).select("version", "watermark_after").first()
     if row is None:
         return None, DEFAULT_MARK
     return row["version"], row["watermark_after"]
@@ -138,7 +145,7 @@ def commit_batches(
     use_mark: bool = True,
 ) -> None:
     """Apply the batches ``batches`` (ingest dates, ascending) of ``rows`` as one commit."""
-    prev_version, mark = latest_commit(spark, state)
+    prev_version, mark = latest_commit(spark, state, before=batches[0])
     version = str(batches[-1])
     run_id = f"ingest-{batches[0].isoformat()}-{batches[-1].isoformat()}"
     typed = mark_known_keys(typed_txns(rows), known, ["customer_id"], "_known")

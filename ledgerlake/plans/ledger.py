@@ -187,7 +187,7 @@ def build_ledger(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables (registered as views under their names) that state the same layers.
 
-SILVER_CUSTOMERS_SQL = r"""
+SILVER_CUSTOMERS_CTE = r"""
 silver_customers AS (
   SELECT customer_id, trim(first_name) AS first_name, trim(last_name) AS last_name,
          nullif(upper(trim(state)), '') AS state,
@@ -202,7 +202,7 @@ silver_customers AS (
   WHERE rn = 1),
 clean_customers AS (SELECT * FROM silver_customers WHERE quarantine_reason IS NULL)"""
 
-TYPED_TXNS_SQL = r"""
+TYPED_TXNS_CTE = r"""
 typed_txns AS (
   SELECT *,
          CASE WHEN regexp_full_match(txn_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
@@ -221,7 +221,7 @@ tagged_txns AS (
          END AS quarantine_reason
   FROM typed_txns t)"""
 
-LEDGER_SQL = r"""
+LEDGER_CTE = r"""
 ledger AS (
   SELECT txn_id, customer_id, txn_ts_ts AS txn_ts, txn_date, amount_dec AS amount, merchant, txn_type, ingest_ts
   FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingest_ts DESC, amount_dec DESC,
@@ -229,7 +229,7 @@ ledger AS (
         FROM tagged_txns WHERE quarantine_reason IS NULL)
   WHERE rn = 1)"""
 
-LAYERS_SQL = "WITH " + ",".join([SILVER_CUSTOMERS_SQL, TYPED_TXNS_SQL, LEDGER_SQL])
+LAYERS_SQL = "WITH " + ",".join([SILVER_CUSTOMERS_CTE, TYPED_TXNS_CTE, LEDGER_CTE])
 
 SILVER_CUSTOMERS_ORACLE = LAYERS_SQL + "\nSELECT * FROM silver_customers"
 LEDGER_ORACLE = LAYERS_SQL + "\nSELECT * FROM ledger"

@@ -339,10 +339,20 @@ DAILY_VELOCITY_ALERTS_SQL = _sql("""
 SELECT customer_id, txn_date, count(*) AS txn_count FROM ledger GROUP BY 1, 2 HAVING count(*) >= 3""")
 
 
+# log2 of the sketch's bucket count: 0.4% relative standard error once a day outgrows the exact coupon mode.
+HLL_LG_K = 16
+
+
 def approx_daily_active_customers(spark: SparkSession, base: str) -> DataFrame:
-    """Approximate distinct customers per day (HyperLogLog++, 1% relative standard deviation)."""
+    """Approximate distinct customers per day with a mergeable HLL sketch per day.
+
+    Small days are counted in the sketch's coupon mode, which is exact up to hash collisions of 26-bit coupons;
+    large days switch to HLL buckets with a 0.4% relative standard error. Sketch memory per day is bounded, and
+    partial sketches merge across tasks before the shuffle.
+    """
     led = Tables(spark, base).ledger
-    return led.groupBy("txn_date").agg(F.approx_count_distinct("customer_id", rsd=0.01).alias("active_customers"))
+    sketches = led.groupBy("txn_date").agg(F.hll_sketch_agg("customer_id", HLL_LG_K).alias("_sketch"))
+    return sketches.select("txn_date", F.hll_sketch_estimate("_sketch").cast("bigint").alias("active_customers"))
 
 
 # ---------------------------------------------------------------- cohorts

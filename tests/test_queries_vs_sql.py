@@ -23,6 +23,9 @@ def _pairs():
         for name, fn in vars(mod).items():
             if not callable(fn) or getattr(fn, "__module__", None) != mod.__name__:
                 continue
+            code = getattr(fn, "__code__", None)
+            if code is None or code.co_varnames[:2] != ("spark", "base"):
+                continue
             sql_name = ENTRY_NAMES.get(name, name.upper() + "_SQL")
             sql = getattr(mod, sql_name, None)
             if isinstance(sql, str):
