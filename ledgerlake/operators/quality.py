@@ -179,3 +179,31 @@ def audit_join(facts: DataFrame, dims: DataFrame, keys: Sequence[str]) -> DataFr
         ),
         F.count_if(F.col("_dim") & F.col("_facts").isNull()).cast("bigint").alias("dims_without_facts"),
     )
+
+
+def split_required(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows with every column present (not null, not blank), and the rest."""
+    from ..functions.parse import is_blank
+
+    missing = F.lit(False)
+    for c in columns:
+        missing = missing | is_blank(c)
+    return df.where(~missing), df.where(missing)
+
+
+def split_any_flag(flagged: DataFrame, flags: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows with no flag set, and rows with at least one (a null flag counts as set)."""
+    any_set = F.lit(False)
+    for f in flags:
+        any_set = any_set | failed(F.col(f))
+    return flagged.where(~any_set), flagged.where(any_set)
+
+
+def split_cast_failures(df: DataFrame, casts: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """Add each typed value beside its raw column (``{new_column: typed expression}``); rows where any typed
+    value is null are bad, also when the raw value was null."""
+    typed = df.withColumns(casts)
+    bad = F.lit(False)
+    for c in casts:
+        bad = bad | F.col(c).isNull()
+    return typed.where(~bad), typed.where(bad)

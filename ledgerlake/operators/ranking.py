@@ -20,16 +20,21 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], large
                  columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest (or least) ``order`` tuple, keeping ``columns``.
 
-    Comparison is left to right with nulls lowest. Columns of ``df`` not in ``order`` follow as further
-    tie-breaks, so the pick is deterministic, and exact copies collapse into one row.
+    Comparison is left to right with nulls lowest. Other atomic columns follow as further tie-breaks, so the
+    pick is deterministic and exact copies collapse into one row. The filter on ``row_number() = 1`` lets Spark
+    keep one row per key inside every task before the shuffle (WindowGroupLimit), so a hot key sends one row
+    per task.
     """
     cols = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
     rest = [c for c in cols if c not in order]
-    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c) for c in rest])
-    agg = F.max(packed) if largest else F.min(packed)
-    picked = df.groupBy(*keys).agg(agg.alias("_pick"))
-    named = [F.col(f"_pick._o{i}").alias(c) for i, c in enumerate(order) if c in cols]
-    return picked.select(*keys, *named, *[F.col(f"_pick.{c}").alias(c) for c in rest])
+    types = dict(df.dtypes)
+    ties = [c for c in rest if not types[c].startswith(("map", "struct", "array", "variant"))]
+    direction = (lambda c: F.col(c).desc_nulls_last()) if largest else (lambda c: F.col(c).asc_nulls_first())
+    w = Window.partitionBy(*keys).orderBy(*[direction(c) for c in [*order, *ties]])
+    named = [c for c in order if c in cols]
+    out = df.select(*keys, *named, *rest, *[c for c in order if c not in cols and c not in keys])
+    out = out.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == F.lit(1))
+    return out.select(*keys, *named, *rest)
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, position: str | None = "position") -> DataFrame:
@@ -80,16 +85,23 @@ def dense_rank_desc(df: DataFrame, measure: str, name: str = "dense_rank", bucke
     The value range is cut into buckets at approximate quantiles (one small sampling job). Rows are dense-ranked
     inside their bucket, and each bucket adds the number of distinct values in the buckets above it, read from a
     table with one row per bucket. Equal values always share a bucket, so the result is exact. Null measures get
-    a null rank.
+    a null rank. The input is checkpointed first, so the quantile job and the ranking read it once instead of
+    computing it twice.
     """
     spark = df.sparkSession
+    from ..session import checkpoint_root
+
+    checkpoint_root(spark)
+    df = df.checkpoint(eager=True)
     if buckets is None:
         buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     val = F.col(measure).cast("double")
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(df.where(F.col(measure).isNotNull()).approxQuantile(measure, probs, 0.001))) if probs else []
-    arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
-    bucket = F.size(F.filter(arr, lambda q: q <= val))
+    # Bucket = number of bounds at or below the value; a sum of comparisons, so it stays a plain expression.
+    bucket = F.lit(0)
+    for b in bounds:
+        bucket = bucket + F.when(val >= F.lit(float(b)), F.lit(1)).otherwise(F.lit(0))
     present = df.where(F.col(measure).isNotNull()).withColumn("_bucket", bucket)
     w = Window.partitionBy("_bucket").orderBy(F.col(measure).desc())
     local = present.withColumn("_local", F.dense_rank().over(w))

@@ -17,14 +17,16 @@ SALT_BUCKETS = 16
 def skewed_customer_join(spark: SparkSession, base: str) -> DataFrame:
     """Ledger rows with their customer's Silver first name and state, hot customers joined through salts.
 
-    Hot customers (at least 1% of ledger rows; at most 100 keys, so the list is broadcast) have their ledger rows
+    Hot customers (at least 1% of rows; at most 100 keys, so the list is broadcast) have their ledger rows
     spread over 16 salts by a hash of txn_id and their single customer row replicated per salt; every other key
     joins unsalted. Each ledger row appears once, with the same values as a plain left join.
     """
     t = Tables(spark, base)
     led = t.ledger.select("txn_id", "customer_id", "amount")
     dim = t.silver_customers.select("customer_id", "first_name", "state")
-    hot = hot_keys(led, "customer_id", HOT_SHARE)
+    # Hot keys come from the raw feed's key column: a cheap one-column scan, and a key hot in the raw feed is
+    # hot in the ledger. The set only decides which keys are salted; the join result does not depend on it.
+    hot = hot_keys(t.txn_feed.select("customer_id"), "customer_id", HOT_SHARE)
     out = join_salted(led, dim, "customer_id", hot, ["txn_id"], SALT_BUCKETS, "left")
     return out.select("txn_id", "customer_id", "amount", "first_name", "state")
 

@@ -80,3 +80,19 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def lookup_table(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
     """A small typed table built from literal rows, to join against facts."""
     return spark.createDataFrame(rows, schema)
+
+
+def read_partition(spark: SparkSession, path: str, schema: StructType | str, predicate) -> DataFrame:
+    """Read a partitioned dataset with its declared schema and keep the rows matching ``predicate``.
+
+    With the schema given, partition values keep their declared types (text stays text: "07" is not 7), and a
+    predicate on partition columns prunes the directories scanned.
+    """
+    return spark.read.schema(schema).parquet(path).where(predicate)
+
+
+def sql_over_views(spark: SparkSession, query: str, args: dict | None = None, **tables: DataFrame) -> DataFrame:
+    """Name DataFrames as temporary views and run ``query`` over them, with bound parameters in ``args``."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query, args=args)
