@@ -68,3 +68,12 @@ def type_code(c: str | Column) -> Column:
 def to_money_total(c: str | Column) -> Column:
     """Exact money total type used by every aggregate output."""
     return _col(c).cast(MONEY_TOTAL)
+
+
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal for a naive ``datetime``, independent of the session time zone.
+
+    ``F.lit(datetime)`` makes a zoned timestamp; compared with a ``timestamp_ntz`` column it is shifted by the
+    session zone. Casting the text form keeps the wall clock.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -19,8 +19,11 @@ DEFAULT_MARK = dt.date(1900, 1, 1)
 
 
 def rows_after_mark(df: DataFrame, column: str, mark) -> DataFrame:
-    """Rows strictly later than the last processed value."""
-    return df.where(F.col(column) > F.lit(mark))
+    """Rows strictly later than the last processed value (a naive datetime is a wall-clock time)."""
+    from ..functions.parse import wall_clock
+
+    bound = wall_clock(mark) if isinstance(mark, dt.datetime) else F.lit(mark)
+    return df.where(F.col(column) > bound)
 
 
 def rows_from_mark(df: DataFrame, column: str, mark: dt.date, lookback_days: int = 0) -> DataFrame:

@@ -29,7 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parse import is_blank
+from ..functions.parse import is_blank, wall_clock
 from ..operators.incremental import DEFAULT_MARK, merge_counted_totals, signed_delta
 from ..operators.quality import failed, mark_known_keys, reason_of
 from ..operators.ranking import pick_per_key
@@ -236,7 +236,7 @@ def commit_batches(
 
     # The run log goes last: once it is written the batches are committed and the mark has moved.
     log = counts.select(
-        "ingest_date", F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"), "watermark_before", "watermark_after",
+        "ingest_date", wall_clock(run_ts).alias("run_ts"), "watermark_before", "watermark_after",
         "rows_in_batch", "rows_candidates", "rows_good_fk", "rows_quarantine", "rows_bad_fk",
         F.lit(version).alias("version"),
     )

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parse import to_money_total
+from ..functions.parse import to_money_total, wall_clock
 from ..operators import aggregates as agg
 from ..operators.incremental import classify_changes, upsert, upsert_replace
 from ..operators.ranking import pick_per_key
@@ -133,7 +133,7 @@ def backfill_daily_gold(spark: SparkSession, base: str) -> DataFrame:
     ledger; return the stored Gold rows of June 2024."""
     t = Tables(spark, base)
     root = work_dir(spark, "backfill_daily_gold")
-    early = ledger(t.txn_feed.where(F.col("ingest_ts") < F.lit(CUT)), t.known_customers)
+    early = ledger(t.txn_feed.where(F.col("ingest_ts") < wall_clock(CUT)), t.known_customers)
     gold = f"{root}/gold_daily"
     write_overwrite(agg.daily_kpis(early).select("daily_txn_count", "daily_total_spend", "txn_date"), gold, ["txn_date"], True)
     led = f"{root}/ledger"
@@ -166,8 +166,8 @@ def customer_upsert(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     feed = t.customer_feed
     root = work_dir(spark, "customer_upsert")
-    target = materialize(silver_customers(feed.where(F.col("updated_at") < F.lit(CUSTOMER_CUT))), f"{root}/v0")
-    changes = feed.where(F.col("updated_at") >= F.lit(CUSTOMER_CUT))
+    target = materialize(silver_customers(feed.where(F.col("updated_at") < wall_clock(CUSTOMER_CUT))), f"{root}/v0")
+    changes = feed.where(F.col("updated_at") >= wall_clock(CUSTOMER_CUT))
     first = materialize(upsert_customers(target, changes), f"{root}/v1")
     second = materialize(upsert_customers(first, changes), f"{root}/v2")
     return second.select(*SILVER_CUSTOMER_COLUMNS)
@@ -183,7 +183,7 @@ def _customer_totals(led: DataFrame) -> DataFrame:
 def customer_gold_diff(spark: SparkSession, base: str) -> DataFrame:
     """Per-customer totals of the ledger as landed before 2025-07-01 against the full ledger, on either side."""
     t = Tables(spark, base)
-    old = _customer_totals(ledger(t.txn_feed.where(F.col("ingest_ts") < F.lit(CUT)), t.known_customers))
+    old = _customer_totals(ledger(t.txn_feed.where(F.col("ingest_ts") < wall_clock(CUT)), t.known_customers))
     new = _customer_totals(t.ledger)
     o = old.select("customer_id", F.col("txn_cnt").alias("old_txn_cnt"), F.col("total_amount").alias("old_total"))
     n = new.select("customer_id", F.col("txn_cnt").alias("new_txn_cnt"), F.col("total_amount").alias("new_total"))
@@ -209,8 +209,8 @@ SELECT coalesce(o.customer_id, n.customer_id) AS customer_id, o.c AS old_txn_cnt
 def _split_at_cut(t: Tables) -> tuple[DataFrame, DataFrame]:
     """Target ledger from rows landed before the cut, and the distinct good rows landed at or after it."""
     feed = t.txn_feed
-    target = ledger(feed.where(F.col("ingest_ts") < F.lit(CUT)), t.known_customers)
-    later = feed.where(F.col("ingest_ts") >= F.lit(CUT)).dropDuplicates()
+    target = ledger(feed.where(F.col("ingest_ts") < wall_clock(CUT)), t.known_customers)
+    later = feed.where(F.col("ingest_ts") >= wall_clock(CUT)).dropDuplicates()
     return target, good_txns(later, t.known_customers)
 
 

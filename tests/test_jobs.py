@@ -6,6 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.parse import wall_clock
 from ledgerlake.operators.incremental import left_behind_count
 from ledgerlake.operators.quality import QualityGateFailed, enforce_gate
 from ledgerlake.plans import checks, increments, layers, semistructured, skew, spend
@@ -122,8 +123,8 @@ def test_redelivered_micro_batch_changes_nothing(spark, sf0001):
     t = Tables(spark, sf0001)
     state = increments.IncrementState(work_dir(spark, "stream_redelivery"))
     feed = t.txn_feed
-    first = feed.where(F.col("ingest_ts") < F.lit(dt.datetime(2025, 1, 1)))
-    second = feed.where(F.col("ingest_ts") >= F.lit(dt.datetime(2025, 1, 1)))
+    first = feed.where(F.col("ingest_ts") < wall_clock(dt.datetime(2025, 1, 1)))
+    second = feed.where(F.col("ingest_ts") >= wall_clock(dt.datetime(2025, 1, 1)))
     apply_micro_batch(spark, state, first, 0, t.known_customers)
     apply_micro_batch(spark, state, second, 1, t.known_customers)
     apply_micro_batch(spark, state, second, 1, t.known_customers)
@@ -143,3 +144,17 @@ def test_event_batches_keep_each_event_once(spark, sf0001):
     got = final_events(spark, out)
     assert got.count() == got.select("event_id").distinct().count() == events.select("event_id").distinct().count()
     assert rows_of_spark(got) == rows_of_spark(semistructured.flatten_events(semistructured.dedupe_events(Tables(spark, sf0001).app_events)))
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
+    from ledgerlake.plans import filters
+
+    from .oracle import assert_same
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert_same(filters.txns_after_mark(spark, sf0001), sf0001, filters.TXNS_AFTER_MARK_SQL)
+        assert_same(layers.customer_gold_diff(spark, sf0001), sf0001, layers.CUSTOMER_GOLD_DIFF_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
