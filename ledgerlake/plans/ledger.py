@@ -168,9 +168,30 @@ def ledger(feed: DataFrame, known: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ queries
 
+def write_silver_customers(feed: DataFrame, out: str) -> DataFrame:
+    """Write Silver customers as ``outcome=clean`` and ``outcome=quarantine`` (null ids as
+    ``missing_customer_id``) in one pass; return the Silver rows (every non-null id) read back."""
+    from ..sources.sinks import write_overwrite
+
+    silver = silver_customers(feed)
+    everything = silver.unionByName(customer_quarantine(feed, silver).where(F.col("customer_id").isNull()))
+    outcome = F.when(F.col("quarantine_reason").isNull(), "clean").otherwise("quarantine")
+    write_overwrite(everything.withColumn("outcome", outcome), out, ["outcome"])
+    back = feed.sparkSession.read.schema(SILVER_CUSTOMERS_DDL + ", outcome string").parquet(out)
+    return back.where(F.col("customer_id").isNotNull()).select(*SILVER_CUSTOMER_COLUMNS)
+
+
+SILVER_CUSTOMERS_DDL = (
+    "customer_id bigint, first_name string, last_name string, state string, signup_date date, "
+    "updated_at timestamp_ntz, quarantine_reason string"
+)
+
+
 def build_silver_customers(spark: SparkSession, base: str) -> DataFrame:
-    """Silver customers of the raw customer extract in ``base``."""
-    return Tables(spark, base).silver_customers
+    """Silver customers of the raw customer extract in ``base``, written as clean and quarantine outputs."""
+    from ..session import work_dir
+
+    return write_silver_customers(Tables(spark, base).customer_feed, work_dir(spark, "silver_customers"))
 
 
 def typed_transactions(spark: SparkSession, base: str) -> DataFrame:
@@ -179,9 +200,29 @@ def typed_transactions(spark: SparkSession, base: str) -> DataFrame:
     return t.select("txn_id", "customer_id", "txn_ts_ts", "txn_date", F.col("amount_dec").alias("amount"), "merchant")
 
 
+def write_ledger(feed: DataFrame, known: DataFrame, out: str) -> DataFrame:
+    """Tag every raw transaction, write good rows and quarantined rows (with their reason) in one pass, then
+    reduce the good rows to the ledger and write it; return the ledger read back."""
+    from ..sources.sinks import write_overwrite
+
+    spark = feed.sparkSession
+    tagged = tag_txns(feed, known, keep_typed=True)
+    outcome = F.when(F.col("quarantine_reason").isNull(), "clean").otherwise("quarantine")
+    write_overwrite(tagged.withColumn("outcome", outcome), f"{out}/tagged", ["outcome"])
+    good = spark.read.parquet(f"{out}/tagged/outcome=clean").select(
+        "txn_id", "customer_id", F.col("txn_ts_ts").alias("txn_ts"), "txn_date", F.col("amount_dec").alias("amount"),
+        "merchant", "txn_type", "ingest_ts",
+    )
+    write_overwrite(latest_versions(good), f"{out}/ledger")
+    return spark.read.parquet(f"{out}/ledger").select(*LEDGER_COLUMNS)
+
+
 def build_ledger(spark: SparkSession, base: str) -> DataFrame:
-    """The transaction ledger of the raw tables in ``base``."""
-    return Tables(spark, base).ledger
+    """The transaction ledger of the raw tables in ``base``, written with its quarantine."""
+    from ..session import work_dir
+
+    t = Tables(spark, base)
+    return write_ledger(t.txn_feed, t.known_customers, work_dir(spark, "silver_txns_current"))
 
 
 # ---------------------------------------------------------- reference SQL
