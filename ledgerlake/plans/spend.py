@@ -73,6 +73,36 @@ FROM (SELECT customer_id, count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(38,
 ORDER BY total_spend DESC, customer_id LIMIT 10""")
 
 
+# Staged SQL over a named view: keep positive amounts, count, total and average per customer, top ten.
+STAGED_TOP_CUSTOMERS_QUERY = """
+WITH positive AS (
+  SELECT customer_id, amount FROM ledger_view WHERE amount > 0
+), per_customer AS (
+  SELECT customer_id, count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(38,2)) AS total_spend,
+         CAST(sum(amount) AS DOUBLE) / count(*) AS avg_spend
+  FROM positive GROUP BY customer_id
+)
+SELECT customer_id, txn_count, total_spend, avg_spend FROM per_customer
+ORDER BY total_spend DESC, customer_id LIMIT :k"""
+
+
+def sql_top_customers(spark: SparkSession, base: str) -> DataFrame:
+    """The ten customers with the highest positive spend, written as staged SQL over a view of the ledger.
+
+    The average is left unrounded (a double). Catalyst inlines the stages into one plan: one scan, one
+    aggregate, and a top-k that keeps ten rows per task.
+    """
+    from ..sources.tables import sql_over_views
+
+    return sql_over_views(spark, STAGED_TOP_CUSTOMERS_QUERY, {"k": 10}, ledger_view=Tables(spark, base).ledger)
+
+
+SQL_TOP_CUSTOMERS_SQL = _sql("""
+SELECT customer_id, count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(38,2)) AS total_spend,
+       CAST(sum(amount) AS DOUBLE) / count(*) AS avg_spend
+FROM ledger WHERE amount > 0 GROUP BY customer_id ORDER BY total_spend DESC, customer_id LIMIT 10""")
+
+
 def global_spend_rank(spark: SparkSession, base: str) -> DataFrame:
     """Dense rank of every customer's exact total, highest first, computed without a single-task window."""
     totals = Tables(spark, base).ledger.groupBy("customer_id").agg(to_money_total(F.sum("amount")).alias("total_spend"))
