@@ -3,8 +3,11 @@ quarantine, keyed upsert, additive Gold and an audit trail.
 
 State lives in one folder:
 
-``silver/v=<version>``, ``gold_daily/v=<version>``, ``gold_customer/v=<version>``
-    Table versions written by each commit. A commit reads the previous version and writes a new one, so no
+``silver/<version>/part_date=..``
+    Silver as date partitions: a commit rewrites only the dates holding rows that enter or leave, as a new
+    version of those dates (see :class:`ledgerlake.sources.dated.DatedVersions`).
+``gold_daily/v=<version>``, ``gold_customer/v=<version>``
+    Gold versions written by each commit. A commit reads the previous versions and writes new ones, so no
     job overwrites a table it is reading, and a retried commit rewrites only its own version.
 ``quarantine/run_id=..``, ``dq_report/run_id=..``
     Per-batch outputs (each row carries its batch's ingest date), one partition per commit, replaced as a whole
@@ -35,6 +38,7 @@ from ..operators.quality import failed, mark_known_keys, reason_of
 from ..operators.ranking import pick_per_key
 from ..session import work_dir
 from ..sources import layout
+from ..sources.dated import DatedVersions
 from ..sources.sinks import read_or_empty, write_overwrite
 from ..sources.tables import RAW_SCHEMAS
 from .ledger import LAYERS_SQL, LEDGER_COLUMNS, LEDGER_VERSION_ORDER, Tables, passes_row_rules, txn_rules, typed_txns
@@ -109,6 +113,44 @@ def latest_commit(spark: SparkSession, state: IncrementState, before: dt.date |
     return row["version"], row["watermark_after"]
 
 
+def committed_versions(spark: SparkSession, state: IncrementState, before: dt.date | None = None) -> list[str]:
+    """Versions of the commits recorded in the run log (of batches dated before ``before`` when given)."""
+    log = read_run_log(spark, state)
+    if before is not None:
+        log = log.where(F.col("ingest_date") < F.lit(before))
+    return [r[0] for r in log.select("version").distinct().collect()]
+
+
+def silver_store(spark: SparkSession, state: IncrementState) -> DatedVersions:
+    """Silver as date partitions; each commit rewrites only the dates it touches."""
+    return DatedVersions(spark, f"{state.root}/silver", SILVER_DDL, "txn_date")
+
+
+def upsert_dated(store: DatedVersions, current: dict, good: DataFrame, version: str, stage: str) -> tuple[DataFrame, DataFrame]:
+    """Upsert good rows into a date-partitioned Silver, rewriting only the touched dates, as ``version``.
+
+    The dates that hold stored versions of the incoming keys are found by a two-column scan (txn_id, txn_date)
+    semi-joined with the incoming keys; only those dates are read in full. Entering rows and the stored rows
+    they replace are staged under ``stage`` and returned; the touched dates are the dates of both.
+    """
+    spark = good.sparkSession
+    winners = pick_per_key(good.select(*LEDGER_COLUMNS), ["txn_id"], LEDGER_VERSION_ORDER,
+                           columns=[c for c in LEDGER_COLUMNS if c != "txn_id"]).select(*LEDGER_COLUMNS)
+    keys = winners.select("txn_id")
+    old_dates = [r[0] for r in store.read(current).select("txn_id", "txn_date").join(keys, "txn_id", "left_semi")
+                 .select("txn_date").distinct().collect()]
+    stored = store.read(current, old_dates).join(keys, "txn_id", "left_semi")
+    _, entered, replaced = apply_changes(stored, winners)
+    write_overwrite(entered, f"{stage}/entered")
+    write_overwrite(replaced, f"{stage}/replaced")
+    entered = spark.read.schema(SILVER_DDL).parquet(f"{stage}/entered")
+    replaced = spark.read.schema(SILVER_DDL).parquet(f"{stage}/replaced")
+    touched = [r[0] for r in entered.select("txn_date").union(replaced.select("txn_date")).distinct().collect()]
+    rows = store.read(current, touched).join(entered.select("txn_id"), "txn_id", "left_anti").unionByName(entered)
+    store.write(version, rows, touched)
+    return entered, replaced
+
+
 def _count_if(c: Column) -> Column:
     return F.count_if(F.coalesce(c, F.lit(False))).cast("bigint")
 
@@ -175,18 +217,14 @@ def commit_batches(
     staged = spark.read.parquet(staged_path)
     cand = staged.where(F.col("_candidate"))
 
-    # Silver and Gold versions.
-    silver = read_version(spark, state, "silver", SILVER_DDL, prev_version)
+    # Silver: only the dates touched by this commit are rewritten.
     good = cand.where(F.col("quarantine_reason").isNull()).select(
         "txn_id", "customer_id", F.col("txn_ts_ts").alias("txn_ts"), "txn_date", F.col("amount_dec").alias("amount"),
         "merchant", "txn_type", "ingest_ts",
     )
-    new_silver, entered, replaced = apply_changes(silver, good)
-    write_overwrite(new_silver, state.table("silver", version))
-    entered_path, replaced_path = f"{state.root}/changes/v={version}/entered", f"{state.root}/changes/v={version}/replaced"
-    write_overwrite(entered, entered_path)
-    write_overwrite(replaced, replaced_path)
-    entered, replaced = spark.read.schema(SILVER_DDL).parquet(entered_path), spark.read.schema(SILVER_DDL).parquet(replaced_path)
+    store = silver_store(spark, state)
+    current = store.current_dates(committed_versions(spark, state, before=batches[0]))
+    entered, replaced = upsert_dated(store, current, good, version, f"{state.root}/changes/v={version}")
 
     daily = merge_counted_totals(
         read_version(spark, state, "gold_daily", GOLD_DAILY_DDL, prev_version),
@@ -274,6 +312,9 @@ def run_increments(
 
 def read_state(spark: SparkSession, state: IncrementState, name: str, ddl: str) -> DataFrame:
     """The latest committed version of a state table."""
+    if name == "silver":
+        store = silver_store(spark, state)
+        return store.read(store.current_dates(committed_versions(spark, state))).select(*LEDGER_COLUMNS)
     version, _ = latest_commit(spark, state)
     return read_version(spark, state, name, ddl, version)
 

@@ -19,7 +19,7 @@ from ..streaming.event_stream import final_events, start_event_stream
 from ..streaming.txn_stream import read_latest, start_txn_stream
 
 # Files per micro-batch in the entry points: small enough that the feed spans many micro-batches.
-FILES_PER_TRIGGER = 96
+FILES_PER_TRIGGER = 256
 
 
 def _halves(df: DataFrame, ts: str) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,8 @@ A file stream over Bronze feeds ``foreachBatch``. Every micro-batch is typed, ch
 exactly like the batch ledger, with no date mark, so late rows and updates reach Silver. Each micro-batch writes
 new versions of Silver and Gold named by its batch id, its quarantine rows, and finally one run-log row. Spark's
 checkpoint records which files each batch read; a batch re-delivered after a failure either finds its run-log
-row and does nothing, or recomputes from the same previous version and rewrites the same outputs.
+row and does nothing, or recomputes from the same previous versions and rewrites the same outputs. Silver is
+kept as date partitions and a micro-batch rewrites only the dates it touches.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from ..operators.incremental import merge_counted_totals, signed_delta
 from ..operators.quality import mark_known_keys, reason_of
-from ..plans.increments import GOLD_CUSTOMER_DDL, GOLD_DAILY_DDL, SILVER_DDL, IncrementState, apply_changes
+from ..plans.increments import GOLD_CUSTOMER_DDL, GOLD_DAILY_DDL, IncrementState, silver_store, upsert_dated
 from ..plans.ledger import txn_rules, typed_txns
 from ..sources.sinks import read_or_empty, write_overwrite
 from ..sources.tables import RAW_SCHEMAS
@@ -45,6 +46,14 @@ def last_version(spark: SparkSession, state: IncrementState, before: int | None
     return None if row[0] is None else _version(row[0])
 
 
+def committed_stream_versions(spark: SparkSession, state: IncrementState, before: int | None = None) -> list[str]:
+    """Versions of the micro-batches recorded in the stream's run log (before ``before`` when given)."""
+    log = read_stream_log(spark, state)
+    if before is not None:
+        log = log.where(F.col("batch_id") < F.lit(before))
+    return [r[0] for r in log.select("version").collect()]
+
+
 def _read(spark: SparkSession, state: IncrementState, name: str, ddl: str, version: str | None) -> DataFrame:
     if version is None:
         return spark.createDataFrame([], ddl)
@@ -67,12 +76,9 @@ def apply_micro_batch(spark: SparkSession, state: IncrementState, batch: DataFra
         "txn_id", "customer_id", F.col("txn_ts_ts").alias("txn_ts"), "txn_date", F.col("amount_dec").alias("amount"),
         "merchant", "txn_type", "ingest_ts",
     )
-    new_silver, entered, replaced = apply_changes(_read(spark, state, "silver", SILVER_DDL, prev), good)
-    write_overwrite(new_silver, state.table("silver", version))
-    e_path, r_path = f"{state.root}/changes/v={version}/entered", f"{state.root}/changes/v={version}/replaced"
-    write_overwrite(entered, e_path)
-    write_overwrite(replaced, r_path)
-    entered, replaced = spark.read.schema(SILVER_DDL).parquet(e_path), spark.read.schema(SILVER_DDL).parquet(r_path)
+    store = silver_store(spark, state)
+    current = store.current_dates(committed_stream_versions(spark, state, before=batch_id))
+    entered, replaced = upsert_dated(store, current, good, version, f"{state.root}/changes/v={version}")
     daily = merge_counted_totals(
         _read(spark, state, "gold_daily", GOLD_DAILY_DDL, prev),
         signed_delta(entered, replaced, ["txn_date"], "daily_txn_count", "daily_total_spend"),
@@ -133,4 +139,8 @@ def start_txn_stream(
 
 
 def read_latest(spark: SparkSession, state: IncrementState, name: str, ddl: str) -> DataFrame:
+    """The state table as of the last committed micro-batch."""
+    if name == "silver":
+        store = silver_store(spark, state)
+        return store.read(store.current_dates(committed_stream_versions(spark, state)))
     return _read(spark, state, name, ddl, last_version(spark, state))
