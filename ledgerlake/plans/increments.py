@@ -190,12 +190,16 @@ def commit_batches(
     prev_version, mark = latest_commit(spark, state, before=batches[0])
     version = str(batches[-1])
     run_id = f"ingest-{batches[0].isoformat()}-{batches[-1].isoformat()}"
+    rules = txn_rules() + [("bad_fk", ~F.col("_known"))]
     typed = mark_known_keys(typed_txns(rows), known, ["customer_id"], "_known")
-    good_flag = passes_row_rules() & F.col("_known")
+    # Type, check and stage the chunk once; everything below reads the staged copy.
+    staged_path = f"{state.root}/staging/v={version}"
+    write_overwrite(typed.withColumn("quarantine_reason", reason_of(rules)), staged_path)
+    tagged = spark.read.parquet(staged_path)
 
     # Marks: one aggregate row per batch, read back as control values.
     latest_good = dict(
-        typed.where(good_flag).groupBy("ingest_date").agg(F.max("txn_date").alias("d")).collect()
+        tagged.where(F.col("quarantine_reason").isNull()).groupBy("ingest_date").agg(F.max("txn_date").alias("d")).collect()
     )
     marks = []
     for b in batches:
@@ -205,16 +209,10 @@ def commit_batches(
         marks.append((b, before, mark))
     marks_df = spark.createDataFrame(marks, "ingest_date date, watermark_before date, watermark_after date")
 
-    rules = txn_rules() + [("bad_fk", ~F.col("_known"))]
-    marked = typed.join(F.broadcast(marks_df), "ingest_date")
     candidate = F.col("txn_date").isNull() | (F.col("txn_date") >= F.col("watermark_before"))
     if not use_mark:
         candidate = F.lit(True)
-    tagged = marked.withColumn("_candidate", candidate).withColumn("quarantine_reason", reason_of(rules))
-    # Cut the lineage once: every output below reads this staged copy of the chunk.
-    staged_path = f"{state.root}/staging/v={version}"
-    write_overwrite(tagged, staged_path)
-    staged = spark.read.parquet(staged_path)
+    staged = tagged.join(F.broadcast(marks_df), "ingest_date").withColumn("_candidate", candidate)
     cand = staged.where(F.col("_candidate"))
 
     # Silver: only the dates touched by this commit are rewritten.
