@@ -1,7 +1,7 @@
 """Physical plans: pruning, pushdown, broadcast of bounded lookups, per-group limits, no Python evaluation."""
 
 from ledgerlake.plans import filters, layers, spend
-from ledgerlake.plans.ledger import build_ledger
+from ledgerlake.plans.ledger import Tables
 
 
 def formatted(df) -> str:
@@ -16,7 +16,7 @@ def formatted(df) -> str:
 
 
 def test_ledger_prunes_columns_and_stays_in_the_jvm(spark, sf001):
-    text = formatted(build_ledger(spark, sf001))
+    text = formatted(Tables(spark, sf001).ledger)
     scan = [line for line in text.splitlines() if line.startswith("ReadSchema") and "txn_id" in line][0]
     assert "src_file" not in scan
     assert "PushedFilters: [IsNotNull(customer_id)]" in text
