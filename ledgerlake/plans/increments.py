@@ -369,7 +369,7 @@ def customer_gold_additive(spark: SparkSession, base: str) -> DataFrame:
     return read_state(spark, state, "gold_customer", GOLD_CUSTOMER_DDL)
 
 
-# ---------------------------------------------------------- reference SQL
+# ---------------------------------------------------- DuckDB statements
 # DuckDB statement of the marked increment: the mark before a batch is the greatest latest-good-date of the
 # earlier batches (1900-01-01 before the first); candidates are rows dated on or after it, or undated.
 

@@ -225,7 +225,7 @@ def build_ledger(spark: SparkSession, base: str) -> DataFrame:
     return write_ledger(t.txn_feed, t.known_customers, work_dir(spark, "silver_txns_current"))
 
 
-# ---------------------------------------------------------- reference SQL
+# ---------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw tables (registered as views under their names) that state the same layers.
 
 SILVER_CUSTOMERS_CTE = r"""
@@ -272,8 +272,8 @@ ledger AS (
 
 LAYERS_SQL = "WITH " + ",".join([SILVER_CUSTOMERS_CTE, TYPED_TXNS_CTE, LEDGER_CTE])
 
-SILVER_CUSTOMERS_ORACLE = LAYERS_SQL + "\nSELECT * FROM silver_customers"
-LEDGER_ORACLE = LAYERS_SQL + "\nSELECT * FROM ledger"
-TYPED_TXNS_ORACLE = LAYERS_SQL + """
+BUILD_SILVER_CUSTOMERS_SQL = LAYERS_SQL + "\nSELECT * FROM silver_customers"
+BUILD_LEDGER_SQL = LAYERS_SQL + "\nSELECT * FROM ledger"
+TYPED_TRANSACTIONS_SQL = LAYERS_SQL + """
 SELECT txn_id, customer_id, txn_ts_ts, CAST(txn_ts_ts AS DATE) AS txn_date, amount_dec AS amount, merchant
 FROM typed_txns"""

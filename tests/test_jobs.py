@@ -17,7 +17,7 @@ from ledgerlake.sources.tables import RAW_SCHEMAS
 from ledgerlake.streaming.event_stream import apply_event_batch, final_events
 from ledgerlake.streaming.txn_stream import apply_micro_batch, read_latest, read_stream_log
 
-from .oracle import rows_of_spark
+from .compare import rows_of_spark
 
 
 def _bronze(spark, base, job):
@@ -149,7 +149,7 @@ def test_event_batches_keep_each_event_once(spark, sf0001):
 def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
     from ledgerlake.plans import filters
 
-    from .oracle import assert_same
+    from .compare import assert_same
 
     before = spark.conf.get("spark.sql.session.timeZone")
     try:

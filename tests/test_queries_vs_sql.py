@@ -1,4 +1,4 @@
-"""Every query that has a reference SQL statement beside it returns exactly that statement's rows.
+"""Every query that has a DuckDB statement beside it returns exactly that statement's rows.
 
 Light queries run on the sf0.01 tables and on the odd tables (nulls, repeats, repeated keys); jobs that land,
 stream or commit many batches run on sf0.001.
@@ -8,12 +8,10 @@ import importlib
 
 import pytest
 
-from .oracle import assert_same
+from .compare import assert_same
 
 MODULES = ["ledger", "spend", "filters", "checks", "semistructured", "skew", "layers", "increments", "streams"]
 HEAVY = {"layers", "increments", "streams"}
-ENTRY_NAMES = {"build_silver_customers": "SILVER_CUSTOMERS_ORACLE", "build_ledger": "LEDGER_ORACLE",
-               "typed_transactions": "TYPED_TXNS_ORACLE"}
 
 
 def _pairs():
@@ -26,7 +24,7 @@ def _pairs():
             code = getattr(fn, "__code__", None)
             if code is None or code.co_varnames[:2] != ("spark", "base"):
                 continue
-            sql_name = ENTRY_NAMES.get(name, name.upper() + "_SQL")
+            sql_name = name.upper() + "_SQL"
             sql = getattr(mod, sql_name, None)
             if isinstance(sql, str):
                 out.append(pytest.param(mod_name, name, sql, id=f"{mod_name}.{name}"))
