@@ -200,6 +200,12 @@ def typed_transactions(spark: SparkSession, base: str) -> DataFrame:
     return t.select("txn_id", "customer_id", "txn_ts_ts", "txn_date", F.col("amount_dec").alias("amount"), "merchant")
 
 
+def customer_quarantine_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantined customers: current Silver rows with a missing first name, and every raw row without an id."""
+    feed = Tables(spark, base).customer_feed
+    return customer_quarantine(feed, silver_customers(feed)).select(*SILVER_CUSTOMER_COLUMNS)
+
+
 def write_ledger(feed: DataFrame, known: DataFrame, out: str) -> DataFrame:
     """Tag every raw transaction, write good rows and quarantined rows (with their reason) in one pass, then
     reduce the good rows to the ledger and write it; return the ledger read back."""
@@ -274,6 +280,14 @@ LAYERS_SQL = "WITH " + ",".join([SILVER_CUSTOMERS_CTE, TYPED_TXNS_CTE, LEDGER_CT
 
 BUILD_SILVER_CUSTOMERS_SQL = LAYERS_SQL + "\nSELECT * FROM silver_customers"
 BUILD_LEDGER_SQL = LAYERS_SQL + "\nSELECT * FROM ledger"
+CUSTOMER_QUARANTINE_ROWS_SQL = LAYERS_SQL + r"""
+SELECT * FROM silver_customers WHERE quarantine_reason IS NOT NULL
+UNION ALL
+SELECT customer_id, trim(first_name), trim(last_name), nullif(upper(trim(state)), ''),
+       CASE WHEN regexp_full_match(signup_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(signup_date, '%Y-%m-%d') AS DATE) END,
+       updated_at, 'missing_customer_id'
+FROM customer_feed WHERE customer_id IS NULL"""
 TYPED_TRANSACTIONS_SQL = LAYERS_SQL + """
 SELECT txn_id, customer_id, txn_ts_ts, CAST(txn_ts_ts AS DATE) AS txn_date, amount_dec AS amount, merchant
 FROM typed_txns"""
