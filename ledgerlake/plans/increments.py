@@ -121,9 +121,14 @@ def committed_versions(spark: SparkSession, state: IncrementState, before: dt.da
     return [r[0] for r in log.select("version").distinct().collect()]
 
 
+# Silver partitions hold one calendar month of txn_date: a daily commit (late rows up to two months back)
+# rewrites about three months, in a thirtieth of the files of day partitions.
+SILVER_PARTITION = "month"
+
+
 def silver_store(spark: SparkSession, state: IncrementState) -> DatedVersions:
-    """Silver as date partitions; each commit rewrites only the dates it touches."""
-    return DatedVersions(spark, f"{state.root}/silver", SILVER_DDL, "txn_date")
+    """Silver as date partitions; each commit rewrites only the partitions it touches."""
+    return DatedVersions(spark, f"{state.root}/silver", SILVER_DDL, "txn_date", SILVER_PARTITION)
 
 
 def upsert_dated(store: DatedVersions, current: dict, good: DataFrame, version: str, stage: str) -> tuple[DataFrame, DataFrame]:
@@ -138,14 +143,15 @@ def upsert_dated(store: DatedVersions, current: dict, good: DataFrame, version:
                            columns=[c for c in LEDGER_COLUMNS if c != "txn_id"]).select(*LEDGER_COLUMNS)
     keys = winners.select("txn_id")
     old_dates = [r[0] for r in store.read(current).select("txn_id", "txn_date").join(keys, "txn_id", "left_semi")
-                 .select("txn_date").distinct().collect()]
+                 .select(store.partition_of("txn_date")).distinct().collect()]
     stored = store.read(current, old_dates).join(keys, "txn_id", "left_semi")
     _, entered, replaced = apply_changes(stored, winners)
     write_overwrite(entered, f"{stage}/entered")
     write_overwrite(replaced, f"{stage}/replaced")
     entered = spark.read.schema(SILVER_DDL).parquet(f"{stage}/entered")
     replaced = spark.read.schema(SILVER_DDL).parquet(f"{stage}/replaced")
-    touched = [r[0] for r in entered.select("txn_date").union(replaced.select("txn_date")).distinct().collect()]
+    touched = [r[0] for r in entered.select(store.partition_of("txn_date")).union(replaced.select(store.partition_of("txn_date")))
+               .distinct().collect()]
     rows = store.read(current, touched).join(entered.select("txn_id"), "txn_id", "left_anti").unionByName(entered)
     store.write(version, rows, touched)
     return entered, replaced

@@ -1,13 +1,15 @@
-"""A keyed table stored as date partitions, where each commit rewrites only the dates it touches.
+"""A keyed table stored as date partitions, where each commit rewrites only the partitions it touches.
 
 Layout under ``root``::
 
-    <version>/part_date=<date>/*.parquet    rows of that date as of that version (the date column is kept in the files)
-    _manifest/version=<version>/*.parquet   (part_date, row_count) for every date the version rewrote
+    <version>/part_date=<date>/*.parquet    rows of that partition as of that version (the date column is kept)
+    _manifest/version=<version>/*.parquet   (part_date, row_count) for every partition the version rewrote
 
-A date's current rows are those of the latest committed version that rewrote it; a date rewritten with no rows
-has row_count 0 and reads as empty. Which versions are committed is decided by the caller (from its run log),
-so files of an interrupted commit are never read. The version strings must sort in commit order.
+A partition holds one day or one calendar month of the date column (``granularity``); months give fewer,
+larger files, days rewrite less when changes concentrate on few days. A partition's current rows are those of
+the latest committed version that rewrote it; a partition rewritten with no rows has row_count 0 and reads as
+empty. Which versions are committed is decided by the caller (from its run log), so files of an interrupted
+commit are never read. The version strings must sort in commit order.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,8 +25,19 @@ from .sinks import read_or_empty
 
 
 class DatedVersions:
-    def __init__(self, spark: SparkSession, root: str, ddl: str, date_column: str):
+    def __init__(self, spark: SparkSession, root: str, ddl: str, date_column: str, granularity: str = "day"):
+        if granularity not in ("day", "month"):
+            raise ValueError("granularity is 'day' or 'month'")
         self.spark, self.root, self.ddl, self.date_column = spark, root.rstrip("/"), ddl, date_column
+        self.granularity = granularity
+
+    def partition_of(self, column: str) -> Column:
+        """Partition key of a date column: the date itself, or the first day of its month."""
+        c = F.col(column)
+        return c if self.granularity == "day" else F.trunc(c, "month")
+
+    def key_of(self, d: dt.date) -> dt.date:
+        return d if self.granularity == "day" else d.replace(day=1)
 
     @property
     def manifest_path(self) -> str:
@@ -45,25 +58,24 @@ class DatedVersions:
         return {r["part_date"]: (r["v"]["version"], r["v"]["row_count"]) for r in latest}
 
     def _paths(self, current: dict[dt.date, tuple[str, int]], dates: Iterable[dt.date] | None) -> list[str]:
-        wanted = current.keys() if dates is None else [d for d in dates if d in current]
+        wanted = current.keys() if dates is None else {k for k in map(self.key_of, dates) if k in current}
         return [f"{self.root}/{current[d][0]}/part_date={d.isoformat()}" for d in sorted(wanted) if current[d][1] > 0]
 
     def read(self, current: dict[dt.date, tuple[str, int]], dates: Iterable[dt.date] | None = None) -> DataFrame:
-        """Current rows of ``dates`` (all dates when None); only those partition folders are scanned."""
+        """Current rows of the partitions holding ``dates`` (all when None); only those folders are scanned."""
         paths = self._paths(current, dates)
         if not paths:
             return self.spark.createDataFrame([], self.ddl)
         return self.spark.read.schema(self.ddl).parquet(*paths)
 
     def write(self, version: str, rows: DataFrame, touched: Iterable[dt.date]) -> None:
-        """Write the complete new rows of the ``touched`` dates as ``version``, then its manifest.
-
-        Every touched date gets a manifest row, with 0 rows when nothing is left on it.
+        """Write the complete new rows of the partitions holding the ``touched`` dates as ``version``, then its
+        manifest. Every touched partition gets a manifest row, with 0 rows when nothing is left in it.
         """
-        touched = sorted(set(touched))
+        touched = sorted({self.key_of(d) for d in touched})
         out = f"{self.root}/{version}"
         n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        clustered = rows.withColumn("part_date", F.col(self.date_column)).repartitionByRange(
+        clustered = rows.withColumn("part_date", self.partition_of(self.date_column)).repartitionByRange(
             n, "part_date", F.xxhash64(*[F.col(c) for c in rows.columns])
         )
         clustered.write.mode("overwrite").partitionBy("part_date").parquet(out)
