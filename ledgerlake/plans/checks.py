@@ -287,8 +287,8 @@ FROM txn_feed GROUP BY 1"""
 def hot_customers(spark: SparkSession, base: str) -> DataFrame:
     """The ten most frequent customer ids of raw rows with their share of rows, to detect join skew.
 
-    The share's denominator is the sum of all group counts, taken from the same aggregate with a window over the
-    per-key counts, so the raw rows are scanned once.
+    The share's denominator is one row count read back as a control value (a one-column scan); the per-key
+    counts stay distributed and only ten rows per task reach the final top-k.
     """
     feed = Tables(spark, base).txn_feed.where(F.col("customer_id").isNotNull())
     counts = feed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("row_count"))
