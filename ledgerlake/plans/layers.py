@@ -56,13 +56,12 @@ LAND_BRONZE_CUSTOMERS_SQL = "SELECT *, CAST(updated_at AS DATE) AS extract_date
 
 
 def compact_bronze_files(spark: SparkSession, base: str) -> DataFrame:
-    """Land Bronze as many small files, compact every partition into files of at most 100,000 rows, swap the
-    compacted copy in, and report rows and files per ingest date."""
+    """Land Bronze, compact every ingest-date partition into files of at most 100,000 rows, swap the compacted
+    copy in, and report rows and files per ingest date."""
     root = work_dir(spark, "compact_bronze")
     bronze = f"{root}/bronze"
     feed = Tables(spark, base).txn_feed
-    # Landing files arrive small: one write task per landing file.
-    layout.land(feed.repartition(F.col("src_file")), bronze, "ingest_date", "ingest_ts")
+    layout.land(feed, bronze, "ingest_date", "ingest_ts")
     current = layout.read_landed(spark, bronze, RAW_SCHEMAS["txn_feed"], "ingest_date")
     layout.compact(current, f"{root}/compacted", ["ingest_date"], 100_000)
     layout.swap_in(spark, bronze, f"{root}/compacted", f"{root}/retired")
