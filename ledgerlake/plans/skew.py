@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import hot_keys, join_salted
+from ..operators.layout import partition_row_counts, redistribute
 from ..operators.sketches import heavy_hitters
 from .ledger import LAYERS_SQL, Tables
 
@@ -39,3 +40,16 @@ def approx_hot_customers(spark: SparkSession, base: str) -> DataFrame:
     """Customer ids holding at least 1% of raw transaction rows, by one bounded-memory sketch pass."""
     feed = Tables(spark, base).txn_feed
     return heavy_hitters(feed, "customer_id", 0.01, capacity=2000)
+
+
+def partition_row_counts_by_customer(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per Spark partition of the ledger hash-partitioned by customer id (session shuffle partitions).
+
+    A diagnostic of key skew: the partition holding the hot customer stands out. Empty partitions are absent;
+    the counts add up to the ledger's rows.
+    """
+    led = Tables(spark, base).ledger
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return partition_row_counts(redistribute(led, ["customer_id"], n)).select(
+        F.col("partition_id").cast("int"), F.col("row_count").cast("bigint")
+    )

@@ -158,3 +158,11 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
         assert_same(layers.customer_gold_diff(spark, sf0001), sf0001, layers.CUSTOMER_GOLD_DIFF_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_partition_counts_add_up_and_show_the_hot_key(spark, sf001):
+    counts = [r["row_count"] for r in skew.partition_row_counts_by_customer(spark, sf001).collect()]
+    led = Tables(spark, sf001).ledger
+    assert sum(counts) == led.count()
+    hottest = led.groupBy("customer_id").count().agg(F.max("count")).first()[0]
+    assert max(counts) >= hottest
