@@ -146,10 +146,11 @@ def upsert_dated(store: DatedVersions, current: dict, good: DataFrame, version:
                  .select(store.partition_of("txn_date")).distinct().collect()]
     stored = store.read(current, old_dates).join(keys, "txn_id", "left_semi")
     _, entered, replaced = apply_changes(stored, winners)
-    write_overwrite(entered, f"{stage}/entered")
-    write_overwrite(replaced, f"{stage}/replaced")
-    entered = spark.read.schema(SILVER_DDL).parquet(f"{stage}/entered")
-    replaced = spark.read.schema(SILVER_DDL).parquet(f"{stage}/replaced")
+    # One write for both sides; the two branches share their shuffles (exchange reuse).
+    sides = entered.withColumn("side", F.lit("entered")).unionByName(replaced.withColumn("side", F.lit("replaced")))
+    write_overwrite(sides, stage, ["side"])
+    entered = read_or_empty(spark, f"{stage}/side=entered", SILVER_DDL)
+    replaced = read_or_empty(spark, f"{stage}/side=replaced", SILVER_DDL)
     touched = [r[0] for r in entered.select(store.partition_of("txn_date")).union(replaced.select(store.partition_of("txn_date")))
                .distinct().collect()]
     rows = store.read(current, touched).join(entered.select("txn_id"), "txn_id", "left_anti").unionByName(entered)
