@@ -90,22 +90,13 @@ def retention_cohorts(df: DataFrame, key: str, day: str) -> DataFrame:
     return cells.groupBy("cohort_month", "month_index").agg(F.count(F.lit(1)).alias("active_customers"))
 
 
-def token_counts(df: DataFrame, by: Sequence[str | Column], text: str, sep: str = ",",
+def token_counts(df: DataFrame, by: Sequence[str], text: str, sep: str = ",",
                  name: str = "action", count_name: str = "action_count") -> DataFrame:
-    """Count normalized tokens (trimmed, lower-cased, empty dropped) of delimited text per group."""
-    tokens = df.select(*by, F.explode(F.split(F.col(text), sep)).alias("_tok"))
-    tokens = tokens.select(*[c if isinstance(c, str) else c for c in _names(by)],
-                           F.nullif(F.lower(F.trim("_tok")), F.lit("")).alias(name))
-    return tokens.where(F.col(name).isNotNull()).groupBy(*_names(by), name).agg(
-        F.count(F.lit(1)).alias(count_name)
-    )
-
+    """Count normalized tokens (trimmed, lower-cased, empty dropped) of delimited text per group.
 
-def _names(cols: Sequence[str | Column]) -> list[str]:
-    out = []
-    for c in cols:
-        if isinstance(c, str):
-            out.append(c)
-        else:
-            raise TypeError("group columns must be named; alias them with withColumn first")
-    return out
+    Every occurrence counts, repeats within a row included; null text gives no token. ``sep`` is a regular
+    expression, as for ``split``.
+    """
+    tokens = df.select(*by, F.explode(F.split(F.col(text), sep)).alias("_tok"))
+    tokens = tokens.select(*by, F.nullif(F.lower(F.trim("_tok")), F.lit("")).alias(name))
+    return tokens.where(F.col(name).isNotNull()).groupBy(*by, name).agg(F.count(F.lit(1)).alias(count_name))
