@@ -44,14 +44,23 @@ def write_append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     w.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through the Hadoop file system of the path."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``; other partitions of ``path`` stay as stored."""
-    (
-        cluster_for_partitions(df, partition_by).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    """Replace only the partitions present in ``df``; other partitions of ``path`` stay as stored.
+
+    A dataset that does not exist yet is written directly, without the staging step of partition-wise
+    overwrite, which gives the same result.
+    """
+    w = cluster_for_partitions(df, partition_by).write.mode("overwrite")
+    if path_exists(df.sparkSession, path):
+        w = w.option("partitionOverwriteMode", "dynamic")
+    w.partitionBy(*partition_by).parquet(path)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..plans.semistructured import EVENT_COLUMNS, flatten_events
-from ..sources.sinks import write_partitions
+from ..sources.sinks import path_exists, write_partitions
 from ..sources.tables import RAW_SCHEMAS
 
 EVENT_OUTPUT_DDL = (
@@ -39,11 +39,17 @@ def apply_event_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out:
     dates = [r[0] for r in first_copy.select("event_date").distinct().collect()]
     if not dates:
         return
-    seen = (
-        read_events(spark, out)
-        .where(F.col("event_date").isin(dates) & (F.col("batch_id") < F.lit(batch_id)))
-        .select("event_id")
-    )
+    # Open only the folders of this batch's event dates: listing the whole output would grow with the stream.
+    folders = [f"{out}/event_date={d.isoformat()}" for d in dates]
+    folders = [p for p in folders if path_exists(spark, p)]
+    if folders:
+        seen = (
+            spark.read.schema(EVENT_OUTPUT_DDL).option("basePath", out).parquet(*folders)
+            .where(F.col("batch_id") < F.lit(batch_id))
+            .select("event_id")
+        )
+    else:
+        seen = spark.createDataFrame([], "event_id bigint")
     fresh = first_copy.join(seen, "event_id", "left_anti")
     flat = flatten_events(fresh, keep_payload=True).withColumn("event_date", F.to_date("event_ts"))
     flat = flat.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
