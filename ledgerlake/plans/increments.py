@@ -222,7 +222,7 @@ def commit_batches(
     staged = tagged.join(F.broadcast(marks_df), "ingest_date").withColumn("_candidate", candidate)
     cand = staged.where(F.col("_candidate"))
 
-    # Silver: only the dates touched by this commit are rewritten.
+    # Silver: only the partitions touched by this commit are rewritten.
     good = cand.where(F.col("quarantine_reason").isNull()).select(
         "txn_id", "customer_id", F.col("txn_ts_ts").alias("txn_ts"), "txn_date", F.col("amount_dec").alias("amount"),
         "merchant", "txn_type", "ingest_ts",
@@ -244,7 +244,7 @@ def commit_batches(
     )
     write_overwrite(per_customer, state.table("gold_customer", version))
 
-    # Quarantine: candidates failing a rule, orphans as bad_fk, one partition per batch.
+    # Quarantine: candidates failing a rule, orphans as bad_fk; one partition per commit, each row with its batch.
     raw_cols = ["txn_id", "customer_id", "txn_ts", "amount", "merchant", "txn_type", "ingest_ts", "src_file"]
     write_overwrite(cand.where(F.col("quarantine_reason").isNotNull()).select(*raw_cols, "quarantine_reason", "ingest_date"),
                     f"{state.quarantine}/run_id={run_id}")
