@@ -46,3 +46,20 @@ def test_partition_round_trip_scans_one_partition(spark, sf001):
 def test_typed_literal_filter_reaches_the_scan(spark, sf001):
     text = formatted(filters.customers_signed_up_since(spark, sf001))
     assert "EvalPython" not in text
+
+
+def test_no_query_evaluates_python(spark, sf0001):
+    import importlib
+
+    python_nodes = ("EvalPython", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
+    checked = 0
+    for mod_name in ["spend", "filters", "checks", "semistructured"]:
+        mod = importlib.import_module(f"ledgerlake.plans.{mod_name}")
+        for name, fn in vars(mod).items():
+            code = getattr(fn, "__code__", None)
+            if getattr(fn, "__module__", None) != mod.__name__ or code is None or code.co_varnames[:2] != ("spark", "base"):
+                continue
+            text = formatted(fn(spark, sf0001))
+            assert not any(node in text for node in python_nodes), name
+            checked += 1
+    assert checked >= 50
