@@ -99,7 +99,10 @@ def apply_micro_batch(spark: SparkSession, state: IncrementState, batch: DataFra
         F.count_if(F.col("quarantine_reason").isNull()).cast("bigint").alias("rows_good"),
         F.count_if(F.col("quarantine_reason").isNotNull()).cast("bigint").alias("rows_quarantine"),
     ).first()
-    log_row = (dt.datetime.now(), counts[0], counts[1], counts[2], entered.count(), replaced.count(), version)
+    sides = entered.select(F.lit(1).alias("_e"), F.lit(0).alias("_r")).unionByName(
+        replaced.select(F.lit(0).alias("_e"), F.lit(1).alias("_r"))
+    ).agg(F.coalesce(F.sum("_e"), F.lit(0)), F.coalesce(F.sum("_r"), F.lit(0))).first()
+    log_row = (dt.datetime.now(), counts[0], counts[1], counts[2], int(sides[0]), int(sides[1]), version)
     log = spark.createDataFrame([log_row], STREAM_LOG_DDL.rsplit(",", 1)[0])
     write_overwrite(log, f"{state.run_log}/batch_id={batch_id}")
 
