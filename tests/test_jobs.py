@@ -128,9 +128,12 @@ def test_redelivered_micro_batch_changes_nothing(spark, sf0001):
     apply_micro_batch(spark, state, first, 0, t.known_customers)
     apply_micro_batch(spark, state, second, 1, t.known_customers)
     apply_micro_batch(spark, state, second, 1, t.known_customers)
-    assert read_stream_log(spark, state).count() == 2
+    log = read_stream_log(spark, state)
+    assert log.count() == 2
     got = rows_of_spark(read_latest(spark, state, "silver", increments.SILVER_DDL))
     assert got == rows_of_spark(t.ledger)
+    entered, replaced = log.agg(F.sum("rows_entered"), F.sum("rows_replaced")).first()
+    assert entered - replaced == len(got)
 
 
 def test_event_batches_keep_each_event_once(spark, sf0001):
