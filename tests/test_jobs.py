@@ -41,6 +41,10 @@ def test_increment_resumes_after_a_stop(spark, sf0001):
         assert rows_of_spark(increments.read_state(spark, once, name, ddl)) == rows_of_spark(
             increments.read_state(spark, stopped, name, ddl)
         )
+    silver_rows = increments.read_state(spark, stopped, "silver", increments.SILVER_DDL).count()
+    daily = increments.read_state(spark, stopped, "gold_daily", increments.GOLD_DAILY_DDL)
+    per_customer = increments.read_state(spark, stopped, "gold_customer", increments.GOLD_CUSTOMER_DDL)
+    assert daily.agg(F.sum("daily_txn_count")).first()[0] == silver_rows == per_customer.agg(F.sum("txn_cnt")).first()[0]
     log = increments.read_run_log(spark, stopped)
     assert log.count() == log.select("ingest_date").distinct().count() == bronze.select("ingest_date").distinct().count()
     bad = log.where(F.col("rows_candidates") != F.col("rows_good_fk") + F.col("rows_quarantine") + F.col("rows_bad_fk"))
