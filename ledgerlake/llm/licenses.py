@@ -64,13 +64,17 @@ _NOTICE_WORDS = {name: [words(n) for n in notices] for name, notices in NOTICES.
 _COMMON = {"this", "work", "is", "a", "the", "of", "to", "you", "may", "it", "as", "by", "under", "released", "licensed"}
 
 
+# Lower levels skip through short passages without looking at the dictionary.
+LEVEL = 19
+
+
 @lru_cache(maxsize=1)
 def _compressors() -> tuple[zstandard.ZstdCompressor, dict[str, zstandard.ZstdCompressor]]:
     def compressor(name: str) -> zstandard.ZstdCompressor:
         known = " ".join(" ".join(n) for n in _NOTICE_WORDS[name]).encode()
-        return zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+        return zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
-    return zstandard.ZstdCompressor(), {name: compressor(name) for name in NOTICES}
+    return zstandard.ZstdCompressor(level=LEVEL), {name: compressor(name) for name in NOTICES}
 
 
 @lru_cache(maxsize=50_000)

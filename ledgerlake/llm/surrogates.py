@@ -36,6 +36,9 @@ NAMES = {
 # The card pattern refers back to its first separator, whose group is the first of the whole pattern as well.
 PATTERN = "|".join(KINDS.values())
 
+# Every mention needs one of these near it, so texts without them are not searched.
+SIGNS = r"[0-9@]|M[rsa]|Frau|Herr|Mons|Señor|госп|[A-Fa-f]{32}"
+
 
 def kind_of(mention: Column) -> Column:
     """Kind of a mention found by PATTERN; names, which need their surroundings, are what is left."""
@@ -120,7 +123,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_row"))
-    found = rows.select("_row", F.posexplode(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))).alias("at", "mention"))
+    found = rows.where(F.col("text").rlike(SIGNS)).select("_row", F.posexplode(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))).alias("at", "mention"))
     womanly = F.lower("mention").rlike("[aeiая]$")
     kind = F.coalesce(kind_of(F.col("mention")), F.when(womanly, "woman").otherwise("man"))
     found = found.withColumn("kind", kind).withColumn("value", _canonical(F.col("kind"), F.col("mention")))
