@@ -6,7 +6,7 @@ of about equal size that are alike enough share a signature. How many parts ther
 
 Equal sets are one node from the start. The nodes that share a signature are first compared with one of them each,
 which joins groups of copies by few comparisons; then the pairs that lie in different components still are compared.
-Differences of 256-bit parity sketches never exceed those of the sets and rule out most chance pairs before the sets
+Differences of parity sketches never exceed those of the sets and rule out most chance pairs before the sets
 themselves are compared.
 """
 
@@ -31,11 +31,16 @@ SIMILAR_PERCENT = 80
 
 # Mean elements in a part for the largest sets of a band. With more, sets might fill too few parts to be sure of a
 # common one; the extra parts make up for the chance in small sets (a miss is then as unlikely as a hash collision).
-PART_ELEMENTS = 3.5
+PART_ELEMENTS = 4.2
 EXTRA_PARTS = 16
 # Smaller sets are similar only if they are equal.
 SMALLEST = 4
 
+# Sets of a group of candidates that one task holds at a time are at most about twice as many.
+BLOCK_NODES = 1000
+
+# Columns of a set's 1024-bit parity sketch, and of its fold to 256 bits, which is enough for short texts.
+_SKETCH = tuple(f"q{i}" for i in range(16))
 _PARITY = ("p0", "p1", "p2", "p3")
 
 
@@ -72,6 +77,17 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
+def _shorten(hashes: np.ndarray) -> np.ndarray:
+    """The lower six bytes of each hash, as rows: enough to tell hashes apart that are compared with few others."""
+    return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6])
+
+
+def _lengthen(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // 6, 8), dtype=np.uint8)
+    out[:, :6] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
 def _nodes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """An identity for each set, the same for equal sets."""
     return at.mix(_sums(at.mix(hashes), bounds) + np.diff(bounds).astype(np.uint64)).view(np.int64)
@@ -84,15 +100,15 @@ def describe(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
         for batch in at.pieces(batches, "text"):
             hashes, bounds = shingle_sets(batch.column("text"), width)
             sizes = np.diff(bounds)
-            bit = np.repeat(np.arange(batch.num_rows), sizes) * 256 + (hashes & np.uint64(255)).astype(np.int64)
-            odd = np.bincount(bit, minlength=batch.num_rows * 256).astype(np.uint8) & 1
-            sketch = np.packbits(odd.reshape(-1, 256), axis=1).view(np.int64)
+            bit = np.repeat(np.arange(batch.num_rows), sizes) * 1024 + (hashes & np.uint64(1023)).astype(np.int64)
+            odd = np.bincount(bit, minlength=batch.num_rows * 1024).astype(np.uint8) & 1
+            sketch = np.packbits(odd.reshape(-1, 1024), axis=1).view(np.int64)
             columns = [batch.column("doc_id"), pa.array(sizes.astype(np.int64)), pa.array(_nodes(hashes, bounds))]
-            columns += [pa.array(np.ascontiguousarray(sketch[:, i])) for i in range(4)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", *_PARITY])
+            columns += [pa.array(np.ascontiguousarray(sketch[:, i])) for i in range(16)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", *_SKETCH])
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    return rows.mapInArrow(each, "doc_id bigint, n_shingles bigint, node bigint, " + ", ".join(f"{p} bigint" for p in _PARITY))
+    return rows.mapInArrow(each, "doc_id bigint, n_shingles bigint, node bigint, " + ", ".join(f"{q} bigint" for q in _SKETCH))
 
 
 def signatures(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,6 +142,8 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 def shared_signatures(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """Nodes that share a signature: ``signature``, ``node`` and ``leader``, the smallest node of the group.
 
+    Signatures are cut to 48 bits within their hash range; a chance match is ruled out later, when sets are compared.
+
     Signatures travel packed by hash range, since most of them occur once and need no row of their own. A task sends
     equal sets once.
     """
@@ -134,7 +152,7 @@ def shared_signatures(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
-        for batch in at.pieces(batches, "text", 1 << 24):
+        for batch in at.pieces(batches, "text", 1 << 23):
             hashes, bounds = shingle_sets(batch.column("text"), width)
             nodes = _nodes(hashes, bounds)
             fresh = np.zeros(len(nodes), dtype=bool)
@@ -150,7 +168,8 @@ def shared_signatures(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
             cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]])) if len(bucket) else np.zeros(1, int)
             ranges = list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
             columns = [pa.array(bucket[cuts[:-1]] if ranges else np.zeros(0, np.int32))]
-            columns += [pa.array([x[a:b].tobytes() for a, b in ranges], pa.binary()) for x in (found, owner)]
+            short = _shorten(found)
+            columns += [pa.array([x[a:b].tobytes() for a, b in ranges], pa.binary()) for x in (short, owner)]
             yield pa.RecordBatch.from_arrays(columns, names=["bucket", "signatures", "nodes"])
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +193,7 @@ def shared_signatures(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
 
 def _groups(held: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
     """The groups of two or more different nodes under one signature."""
-    found = np.frombuffer(b"".join(x for x, _ in held), dtype=np.int64)
+    found = _lengthen(b"".join(x for x, _ in held)).view(np.int64)
     nodes = np.frombuffer(b"".join(x for _, x in held), dtype=np.int64)
     order = np.argsort(found)
     found, nodes = found[order], nodes[order]
@@ -192,44 +211,106 @@ def _groups(held: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (found, nodes, leader)], names=["signature", "node", "leader"])
 
 
-def _may_link(a: str, b: str) -> Column:
+def _may_link(a: str, b: str, sketch: tuple[str, ...] = _PARITY) -> Column:
     """Whether sizes and sketches leave room for the similarity: the sets differ at least where the sketches do."""
     total = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
-    differ = sum((F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in _PARITY), F.lit(0))
+    differ = sum((F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in sketch), F.lit(0))
     return differ * (100 + SIMILAR_PERCENT) <= total * (100 - SIMILAR_PERCENT)
 
 
+def _folded(sketch: tuple[str, ...]) -> list[Column]:
+    """The sketch of a quarter of the width: its bits are the parities of those that fall together."""
+    words = [F.col(sketch[i]) for i in range(16)]
+    return [words[i].bitwiseXOR(words[i + 4]).bitwiseXOR(words[i + 8]).bitwiseXOR(words[i + 12]).alias(p) for i, p in enumerate(_PARITY)]
+
+
+def _digest(hashes: np.ndarray) -> bytes:
+    """Parity sketch of a set with about a bit for each element, for sets too large for the fixed one."""
+    bits = 1 << max(10, int(len(hashes) - 1).bit_length())
+    return np.packbits(np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).tobytes()
+
+
+def _sketches_fit(left: tuple[int, np.ndarray], right: tuple[int, np.ndarray]) -> bool:
+    """Whether two sets, given as sizes and sketches, may be similar; the longer sketch is folded to the shorter."""
+    (n, x), (m, y) = left, right
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(z.reshape(-1, size), axis=0) for z in (x, y))
+    return int(np.bitwise_count(x ^ y).sum()) * (100 + SIMILAR_PERCENT) <= (n + m) * (100 - SIMILAR_PERCENT)
+
+
+def _sets_fit(left: tuple[int, np.ndarray], right: tuple[int, np.ndarray]) -> bool:
+    """Whether two sets are similar enough."""
+    both = np.sort(np.concatenate([left[1], right[1]]))
+    common = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * common >= SIMILAR_PERCENT * (len(both) - common)
+
+
 def verified_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """The ``pairs`` of nodes (``a``, ``b``) whose sets are similar enough, found by intersecting the sets themselves.
+    """The ``pairs`` of nodes (``a``, ``b``) whose sets are similar enough.
 
-    One document stands for each node; only the texts of those are cut into shingles again.
+    Sketches, first of a fixed size and then of the sets' own, leave few pairs whose sets have to meet.
+    """
+    facts = nodes.drop("doc_id")
+    wide = pairs.alias("p").join(facts.alias("x"), F.col("p.a") == F.col("x.node")).join(facts.alias("y"), F.col("p.b") == F.col("y.node"))
+    near = _fitting(wide.where(_may_link("x", "y", _SKETCH)).select("p.a", "p.b"), nodes, docs, width, exact=False)
+    return _fitting(near, nodes, docs, width, exact=True)
+
+
+def _fitting(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, exact: bool) -> DataFrame:
+    """The pairs whose sets fit, or whose sketches do where not ``exact``.
+
+    A node's home is the smallest node that it is paired with, so copies of one text mostly share a home. Their pairs
+    are compared there, and a set travels once and not with each of its pairs. A large home is cut into blocks, and two
+    blocks with pairs between them are a place of their own. One document stands for each node, and only the texts of
+    those are cut into shingles again.
     """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in at.pieces(batches, "text"):
             hashes, bounds = shingle_sets(batch.column("text"), width)
-            packed = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(_nodes(hashes, bounds)), pa.array(packed, pa.binary())], names=["node", "elements"])
+            nodes_, rows = _nodes(hashes, bounds).tolist(), ([], [], [], [])
+            for i, places in enumerate(batch.column("places").to_pylist()):
+                mine = hashes[bounds[i] : bounds[i + 1]]
+                packed = _shorten(mine).tobytes() if exact else _digest(mine)
+                for place in places:
+                    rows[0].append(place), rows[1].append(nodes_[i]), rows[2].append(len(mine)), rows[3].append(packed)
+            columns = [pa.array(x, pa.int64()) for x in rows[:2]] + [pa.nulls(len(rows[0]), pa.int64())]
+            columns += [pa.array(rows[2], pa.int64()), pa.array(rows[3], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["place", "a", "b", "size", "elements"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, held = None, {}
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                left, right = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([left, right]))
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * common >= SIMILAR_PERCENT * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    spark = docs.sparkSession
+            links = []
+            for place, a, b, size, elements in zip(*(c.to_pylist() for c in batch.columns)):
+                if place != here:
+                    here, held = place, {}
+                if b is None:
+                    held[a] = size, _lengthen(elements) if exact else np.frombuffer(elements, dtype=np.uint8)
+                elif fits(held[a], held[b]):
+                    links.append((a, b))
+            columns = [pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays(columns, names=["a", "b"])
+
+    spark, fits = docs.sparkSession, _sets_fit if exact else _sketches_fit
     pairs = materialize(pairs, work_dir(spark, "pairs"))
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    chosen = materialize(nodes.join(wanted, "node", "left_semi").select("doc_id"), work_dir(spark, "chosen"))
-    texts = docs.join(broadcast_if_small(chosen), "doc_id", "left_semi").select("text")
-    held = materialize(texts.mapInArrow(sets, "node bigint, elements binary"), work_dir(spark, "sets"))
-    rows = pairs.join(held.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b")
-    rows = rows.join(held.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a")
-    return materialize(rows.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"), work_dir(spark, "links"))
+    both = pairs.select(F.col("a").alias("node"), F.col("b").alias("other")).union(pairs.select("b", "a"))
+    homes = both.groupBy("node").agg(F.min(F.least("node", "other")).alias("home"))
+    blocks = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK_NODES).alias("blocks"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
+    homes = materialize(homes.join(blocks, "home").select("node", block), work_dir(spark, "homes"))
+    placed = pairs.join(homes.withColumnRenamed("node", "a"), "a")
+    placed = placed.join(homes.select(F.col("node").alias("b"), F.col("block").alias("other")), "b")
+    place = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("place")
+    placed = materialize(placed.select(place, "a", "b"), work_dir(spark, "pairs"))
+
+    wanted = placed.select("place", F.col("a").alias("node")).union(placed.select("place", "b"))
+    wanted = wanted.groupBy("node").agg(F.collect_set("place").alias("places")).join(nodes, "node").select("doc_id", "places")
+    texts = docs.join(broadcast_if_small(materialize(wanted, work_dir(spark, "chosen"))), "doc_id").select("text", "places")
+    rows = texts.mapInArrow(sets, "place bigint, a bigint, b bigint, size bigint, elements binary")
+    rows = rows.unionByName(placed, allowMissingColumns=True)
+    rows = rows.repartition("place").sortWithinPartitions("place", F.col("b").asc_nulls_first())
+    return materialize(rows.mapInArrow(compare, "a bigint, b bigint"), work_dir(spark, "links"))
 
 
 def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -241,11 +322,11 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     spark = docs.sparkSession
     members = materialize(describe(docs, width), work_dir(spark, "shingles"))
     filled = members.where("n_shingles > 0")
-    nodes = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", *_PARITY)])
+    nodes = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", *_SKETCH)])
     nodes = materialize(nodes, work_dir(spark, "nodes"))
     groups = materialize(shared_signatures(docs, width), work_dir(spark, "signatures"))
 
-    facts = nodes.drop("doc_id")
+    facts = nodes.select("node", "n_shingles", *_folded(_SKETCH))
     spokes = groups.where("node <> leader").select("leader", "node").distinct().alias("s")
     spokes = spokes.join(facts.alias("x"), F.col("s.leader") == F.col("x.node")).join(facts.alias("y"), F.col("s.node") == F.col("y.node"))
     spokes = spokes.where(_may_link("x", "y")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
