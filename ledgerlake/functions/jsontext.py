@@ -25,8 +25,15 @@ _ACCEPTED = {
 
 
 def parsed(text: str | Column) -> Column:
-    """The text as a VARIANT, or null when it is null, empty or not JSON."""
-    return F.try_parse_json(_col(text))
+    """The text as a VARIANT, or null when it is null, empty or not one JSON value.
+
+    The parser stops after the first value and ignores what follows, so the text must also parse as the only element
+    of an array and as the only field of an object.
+    """
+    text = _col(text)
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    alone = alone & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(alone, F.try_parse_json(text))
 
 
 def _field_ok(v: Column, path: str, kind: str) -> Column:

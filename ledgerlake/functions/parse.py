@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layouts: timestamps 'yyyy-MM-dd HH:mm:ss', dates 'yyyy-MM-dd',
-# amounts an optional '-', digits, then optionally '.' and one or two digits.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+# amounts an optional '-', digits, then optionally '.' and one or two digits. A line break at the end is not accepted.
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(38,2)"

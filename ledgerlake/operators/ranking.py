@@ -82,11 +82,10 @@ def top_values_per_group(df: DataFrame, keys: Sequence[str], measure: str, n: in
 def dense_rank_desc(df: DataFrame, measure: str, name: str = "dense_rank", buckets: int | None = None) -> DataFrame:
     """Global dense rank of ``measure``, highest first, without a single-partition window.
 
-    The value range is cut into buckets at approximate quantiles (one small sampling job). Rows are dense-ranked
-    inside their bucket, and each bucket adds the number of distinct values in the buckets above it, read from a
-    table with one row per bucket. Equal values always share a bucket, so the result is exact. Null measures get
-    a null rank. The input is checkpointed first, so the quantile job and the ranking read it once instead of
-    computing it twice.
+    The distinct values are range-partitioned, highest first, and stored with their partition number. Each is ranked
+    inside its partition, and a table with one row per partition adds the number of values before it. The ranks are
+    joined back on the value, so equal values share one. Null measures get a null rank. The input is checkpointed
+    first, so that it is computed once.
     """
     spark = df.sparkSession
     from ..session import checkpoint_root
@@ -95,25 +94,17 @@ def dense_rank_desc(df: DataFrame, measure: str, name: str = "dense_rank", bucke
     df = df.checkpoint(eager=True)
     if buckets is None:
         buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    val = F.col(measure).cast("double")
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(df.where(F.col(measure).isNotNull()).approxQuantile(measure, probs, 0.001))) if probs else []
-    # Bucket = number of bounds at or below the value; a sum of comparisons, so it stays a plain expression.
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(val >= F.lit(float(b)), F.lit(1)).otherwise(F.lit(0))
-    present = df.where(F.col(measure).isNotNull()).withColumn("_bucket", bucket)
-    w = Window.partitionBy("_bucket").orderBy(F.col(measure).desc())
-    local = present.withColumn("_local", F.dense_rank().over(w))
-    per_bucket = present.groupBy("_bucket").agg(F.count_distinct(measure).alias("_distinct"))
-    # One row per bucket: a running sum over at most `buckets` rows.
-    above = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.withColumn("_offset", F.coalesce(F.sum("_distinct").over(above), F.lit(0))).drop("_distinct")
-    ranked = local.join(F.broadcast(offsets), "_bucket").withColumn(
-        name, (F.col("_local") + F.col("_offset")).cast("bigint")
-    ).drop("_bucket", "_local", "_offset")
-    missing = df.where(F.col(measure).isNull()).withColumn(name, F.lit(None).cast("bigint"))
-    return ranked.unionByName(missing)
+    value = F.col("_value")
+    values = df.select(F.col(measure).alias("_value")).where(value.isNotNull()).distinct()
+    values = values.repartitionByRange(buckets, value.desc()).withColumn("_part", F.spark_partition_id())
+    values = values.checkpoint(eager=True)
+    counts = values.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(value.desc()))
+    ranks = values.withColumn("_local", within).join(F.broadcast(offsets), "_part")
+    ranks = ranks.select("_value", (F.col("_local") + F.col("_offset")).cast("bigint").alias(name))
+    return df.join(ranks, F.col(measure) == value, "left").drop("_value")
 
 
 def sample_rows(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:

@@ -1,58 +1,22 @@
-"""Bounded-memory sketches: heavy hitters by mergeable Misra-Gries summaries.
-
-Each task folds its Arrow batches into at most ``capacity`` counters: batch counts are added, and whenever
-more than ``capacity`` keys are held, the (capacity+1)-th largest count is subtracted from every counter and
-non-positive counters are dropped. A task's estimate of a key undercounts by at most its rows / (capacity+1).
-Summaries are merged by a distributed sum per key, so a key's estimate undercounts by at most N / (capacity+1)
-over N rows, and no task, group or driver call ever holds more than the counters.
-"""
+"""Bounded-memory sketches: heavy hitters."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _summaries(key: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            keys = pdf[key]
-            total += len(keys)
-            counters = counters.add(keys.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        yield pd.DataFrame(
-            {"_key": counters.index.astype("int64"), "_count": counters.values.astype("int64"), "_is_total": False}
-        )
-        yield pd.DataFrame({"_key": [0], "_count": [total], "_is_total": [True]}).astype({"_key": "int64"})
-
-    return summarize
-
+def heavy_hitters(df: DataFrame, key: str, min_share: float, capacity: int = 10_000) -> DataFrame:
+    """Keys that hold at least ``min_share`` of the rows with a key, with their approximate ``row_count``.
 
-def heavy_hitters(df: DataFrame, key: str, min_share: float, capacity: int = 2000) -> DataFrame:
-    """Approximate heavy hitters of ``key`` in one bounded-memory pass over ``df``.
-
-    With ``capacity`` counters per task the estimate of every key lies in [true - N/(capacity+1), true]. Keys
-    are reported when the estimate is at least ``min_share * N - N/(capacity+1)``: every key holding
-    ``min_share`` of the rows is reported, and none holding less than ``min_share - 2/(capacity+1)``. ``key``
-    must be a bigint column; null keys are ignored. The merged summary (at most ``capacity`` rows per task) is
-    checkpointed so the threshold, which needs the row total, is applied without scanning the input again.
+    Spark's frequent-items sketch keeps ``capacity`` counters per task and merges them; its counts are off by at most
+    about ``3.5 / capacity`` of the rows. Keys are reported from three quarters of the share on, so none that holds
+    the full share is missed. Null keys are ignored; a table without keys has no heavy hitters.
     """
-    from ..session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    rows = df.select(key).where(F.col(key).isNotNull())
-    summary = rows.mapInPandas(_summaries(key, capacity), "_key long, _count long, _is_total boolean")
-    merged = summary.groupBy("_is_total", "_key").agg(F.sum("_count").alias("_count")).checkpoint(eager=True)
-    total = merged.where(F.col("_is_total")).agg(F.sum("_count")).first()[0] or 0
-    threshold = total * min_share - total / (capacity + 1)
-    return merged.where(~F.col("_is_total") & (F.col("_count") >= F.lit(threshold))).select(
-        F.col("_key").alias(key), F.col("_count").cast("bigint").alias("row_count")
-    )
+    least = 0.75 * min_share
+    top = F.call_function("approx_top_k", F.col(key), F.lit(min(capacity, math.ceil(1 / least))), F.lit(capacity))
+    found = df.where(F.col(key).isNotNull()).agg(top.alias("_top"), F.count(key).alias("_rows"))
+    items = found.select(F.explode("_top").alias("_item"), "_rows").where(F.col("_item.count") >= least * F.col("_rows"))
+    return items.select(F.col("_item.item").alias(key), F.col("_item.count").cast("bigint").alias("row_count"))

@@ -35,8 +35,9 @@ def txn_quality_split(spark: SparkSession, base: str) -> DataFrame:
     tagged = tagged_txns(Tables(spark, base))
     out = work_dir(spark, "txn_quality_split")
     outcome = F.when(F.col("quarantine_reason").isNull(), "clean").otherwise("quarantine")
-    write_overwrite(tagged.withColumn("outcome", outcome), out, ["outcome"])
-    return spark.read.parquet(out).select(*TAGGED_COLUMNS)
+    tagged = tagged.withColumn("outcome", outcome)
+    write_overwrite(tagged, out, ["outcome"])
+    return spark.read.schema(tagged.schema).parquet(out).select(*TAGGED_COLUMNS)
 
 
 TXN_QUALITY_SPLIT_SQL = _sql(
@@ -149,8 +150,9 @@ def merchant_allow_list_split(spark: SparkSession, base: str) -> DataFrame:
     flagged = q.split_allow_list(t.ledger.select("txn_id", "merchant"), t.allowed_merchants, "merchant")
     out = work_dir(spark, "merchant_allow_list_split")
     reason = F.when(~F.col("allowed"), F.lit("merchant_not_allowed"))
-    write_overwrite(flagged.withColumn("quarantine_reason", reason), out, ["allowed"])
-    return spark.read.parquet(out).select("txn_id", "merchant", F.col("allowed").cast("boolean"))
+    flagged = flagged.withColumn("quarantine_reason", reason)
+    write_overwrite(flagged, out, ["allowed"])
+    return spark.read.schema(flagged.schema).parquet(out).select("txn_id", "merchant", "allowed")
 
 
 MERCHANT_ALLOW_LIST_SPLIT_SQL = _sql("""

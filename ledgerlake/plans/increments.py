@@ -88,8 +88,8 @@ def read_run_log(spark: SparkSession, state: IncrementState) -> DataFrame:
 
 
 def recent_runs(log: DataFrame, n: int = 20) -> DataFrame:
-    """The latest ``n`` run-log entries by run time."""
-    return log.orderBy(F.col("run_ts").desc(), F.col("run_id").desc()).limit(n)
+    """The latest ``n`` run-log entries by run time; batches applied in one run are told apart by ingest date."""
+    return log.orderBy(F.col("run_ts").desc(), F.col("ingest_date").desc(), F.col("run_id").desc()).limit(n)
 
 
 def read_version(spark: SparkSession, state: IncrementState, name: str, ddl: str, version: str | None) -> DataFrame:

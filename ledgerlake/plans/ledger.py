@@ -214,8 +214,10 @@ def write_ledger(feed: DataFrame, known: DataFrame, out: str) -> DataFrame:
     spark = feed.sparkSession
     tagged = tag_txns(feed, known, keep_typed=True)
     outcome = F.when(F.col("quarantine_reason").isNull(), "clean").otherwise("quarantine")
-    write_overwrite(tagged.withColumn("outcome", outcome), f"{out}/tagged", ["outcome"])
-    good = spark.read.parquet(f"{out}/tagged/outcome=clean").select(
+    tagged = tagged.withColumn("outcome", outcome)
+    write_overwrite(tagged, f"{out}/tagged", ["outcome"])
+    # The declared schema also reads an outcome, or a whole table, without rows.
+    good = spark.read.schema(tagged.schema).parquet(f"{out}/tagged").where("outcome = 'clean'").select(
         "txn_id", "customer_id", F.col("txn_ts_ts").alias("txn_ts"), "txn_date", F.col("amount_dec").alias("amount"),
         "merchant", "txn_type", "ingest_ts",
     )

@@ -58,8 +58,7 @@ def event_payload_flatten(spark: SparkSession, base: str) -> DataFrame:
     flat = flatten_events(dedupe_events(Tables(spark, base).app_events), keep_payload=True)
     out = work_dir(spark, "event_payload_flatten")
     write_overwrite(flat, out, ["parse_failed"])
-    back = spark.read.parquet(out)
-    return back.withColumn("parse_failed", F.col("parse_failed").cast("boolean")).select(*EVENT_COLUMNS)
+    return spark.read.schema(flat.schema).parquet(out).select(*EVENT_COLUMNS)
 
 
 EVENT_OK_SQL = """

@@ -39,7 +39,7 @@ SELECT l.txn_id, l.customer_id, l.amount, c.first_name, c.state FROM ledger l LE
 def approx_hot_customers(spark: SparkSession, base: str) -> DataFrame:
     """Customer ids holding at least 1% of raw transaction rows, by one bounded-memory sketch pass."""
     feed = Tables(spark, base).txn_feed
-    return heavy_hitters(feed, "customer_id", 0.01, capacity=2000)
+    return heavy_hitters(feed, "customer_id", 0.01)
 
 
 def partition_row_counts_by_customer(spark: SparkSession, base: str) -> DataFrame:

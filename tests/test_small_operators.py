@@ -93,3 +93,33 @@ def test_broadcast_is_size_checked(spark):
     fact = spark.createDataFrame([(1,), (4,)], "id long")
     out = _rows(enrich_left(fact, small.withColumn("x", F.lit(1)), ["id"], "matched").select("id", "x", "matched"))
     assert out == [(1, 1, True), (4, 1, True)]
+
+
+def test_text_after_a_json_value_is_malformed(spark):
+    from ledgerlake.functions.jsontext import parsed
+
+    # Made-up payloads: the first two are sound, the others have something after the object.
+    texts = ['{"device":"a"}', ' {"device":"a"} ', '{"device":"a"} xyz', '{"device":"a"}}', '{"a":1}{"a":2}', '{"a":1},{"a":2}', "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", parsed("t").isNotNull().alias("ok"))
+    assert [r.ok for r in rows.orderBy("i").collect()] == [True, True] + [False] * 6
+
+
+def test_a_line_break_after_a_value_is_not_accepted(spark):
+    from ledgerlake.functions import parse
+
+    rows = spark.createDataFrame([("2024-01-02 03:04:05", "2024-01-02"), ("2024-01-02 03:04:05\n", "2024-01-02\n")], "t string, d string")
+    got = rows.select(parse.parse_timestamp("t").isNotNull().alias("t"), parse.parse_date("d").isNotNull().alias("d")).collect()
+    assert [tuple(r) for r in got] == [(True, True), (False, False)]
+
+
+def test_dense_rank_over_many_partitions(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from ledgerlake.operators.ranking import dense_rank_desc
+
+    rows = spark.range(3000).select("id", F.when(F.col("id") % 50 > 0, F.col("id") % 1700).alias("v"))
+    got = dense_rank_desc(rows, "v", "r", buckets=1000)
+    want = rows.where("v is not null").withColumn("r", F.dense_rank().over(Window.orderBy(F.desc("v"))).cast("bigint"))
+    assert got.where("v is not null").exceptAll(want).count() == 0 and got.count() == 3000
+    assert got.where("v is null and r is null").count() == 60
