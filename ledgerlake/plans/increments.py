@@ -363,6 +363,12 @@ def incremental_run_log(spark: SparkSession, base: str) -> DataFrame:
     return read_run_log(spark, state).select(*RUN_LOG_COLUMNS)
 
 
+def recent_load_runs(spark: SparkSession, base: str) -> DataFrame:
+    """The latest 20 runs of the marked increment, read back from the run log that it stored."""
+    state = _load(spark, base, True, "recent_load_runs")
+    return recent_runs(read_run_log(spark, state)).select(*RUN_LOG_COLUMNS)
+
+
 def incremental_dq_report(spark: SparkSession, base: str) -> DataFrame:
     """Six quality metrics per batch of the marked increment."""
     state = _load(spark, base, True, "incremental_dq_report")

@@ -160,3 +160,28 @@ SESSION_ACTION_COUNTS_SQL = """
 SELECT state, action, count(*) AS action_count FROM (
   SELECT nullif(upper(trim(state)), '') AS state, nullif(lower(trim(unnest(string_split(actions_csv, ',')))), '') AS action
   FROM cart_sessions) WHERE action IS NOT NULL GROUP BY 1, 2"""
+
+
+def session_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions per state, and those that viewed, then added to the cart, then checked out, in this order."""
+    pieces = F.transform(F.split("actions_csv", ",", -1), lambda a: F.lower(F.trim(a)))
+    steps = F.concat(F.lit(","), F.array_join(pieces, ","), F.lit(","))
+    s = Tables(spark, base).cart_sessions.select(state_code("state").alias("state"), steps.alias("steps"))
+    return s.groupBy("state").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("steps").contains(",view,")).alias("viewed_sessions"),
+        F.count_if(F.col("steps").rlike("(?s),view,(.*,)?cart,")).alias("carted_sessions"),
+        F.count_if(F.col("steps").rlike("(?s),view,(.*,)?cart,(.*,)?checkout,")).alias("checkout_sessions"),
+    )
+
+
+SESSION_FUNNEL_SQL = """
+WITH steps AS (
+  SELECT nullif(upper(trim(state)), '') AS state,
+         list_transform(string_split(actions_csv, ','), lambda x: lower(trim(x))) AS a FROM cart_sessions),
+viewed AS (SELECT state, a, list_position(a, 'view') AS v FROM steps),
+carted AS (SELECT *, CASE WHEN v > 0 THEN list_position(a[v:], 'cart') END AS c FROM viewed)
+SELECT state, count(*) AS sessions, count(*) FILTER (WHERE v > 0) AS viewed_sessions,
+       count(*) FILTER (WHERE c > 0) AS carted_sessions,
+       count(*) FILTER (WHERE c > 0 AND list_position(a[v + c - 1:], 'checkout') > 0) AS checkout_sessions
+FROM carted GROUP BY state"""
