@@ -4,8 +4,10 @@ Two sets that are alike enough differ in few elements. If the feature domain is
 agree on some part as a whole. So each set is described by one signature per part that it has elements in, and sets
 of about equal size that are alike enough share a signature. How many parts there are follows from the size band.
 
-Equal sets are one node from the start. The nodes that share a signature are first compared with one of them each,
-which joins groups of copies by few comparisons; then the pairs that lie in different components still are compared.
+Equal sets are one node from the start. The nodes that share a signature are first compared with one leader among
+them, which joins groups of copies by few comparisons; then the pairs that lie in different components still are
+compared. Signatures choose their leaders in several orders: near copies share many signatures, so each of them meets
+several leaders, and few are left for the second step.
 Differences of parity sketches never exceed those of the sets and rule out most chance pairs before the sets
 themselves are compared.
 """
@@ -36,6 +38,9 @@ EXTRA_PARTS = 16
 # Smaller sets are similar only if they are equal.
 SMALLEST = 4
 
+# Orders in which signatures choose the leader of their nodes.
+LEADER_ORDERS = 16
+
 # Sets of a group of candidates that one task holds at a time are at most about twice as many.
 BLOCK_NODES = 1000
 
@@ -140,7 +145,7 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def shared_signatures(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """Nodes that share a signature: ``signature``, ``node`` and ``leader``, the smallest node of the group.
+    """Nodes that share a signature: ``signature``, ``node`` and ``leader``, one node of the group.
 
     Signatures are cut to 48 bits within their hash range; a chance match is ruled out later, when sets are compared.
 
@@ -200,7 +205,8 @@ def _groups(held: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
     same = found[1:] == found[:-1]
     repeated = np.concatenate([same, [False]]) | np.concatenate([[False], same])
     found, nodes = found[repeated], nodes[repeated]
-    order = np.lexsort((nodes, found))
+    rank = at.mix(nodes.view(np.uint64) ^ at.mix(found.view(np.uint64) % np.uint64(LEADER_ORDERS) + np.uint64(1)))
+    order = np.lexsort((nodes, rank, found))
     found, nodes = found[order], nodes[order]
     new = np.ones(len(found), dtype=bool)
     new[1:] = (found[1:] != found[:-1]) | (nodes[1:] != nodes[:-1])
