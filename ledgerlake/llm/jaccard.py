@@ -7,7 +7,8 @@ of about equal size that are alike enough share a signature. How many parts ther
 Equal sets are one node from the start. The nodes that share a signature are first compared with one leader among
 them, which joins groups of copies by few comparisons; then the pairs that lie in different components still are
 compared. Signatures choose their leaders in several orders: near copies share many signatures, so each of them meets
-several leaders, and few are left for the second step.
+several leaders, and few are left for the second step. Similar sets share more signatures than one, so that step leaves
+out each set's most frequent ones, as many as it can spare; a passage that many texts share then pairs few of them.
 Differences of parity sketches never exceed those of the sets and rule out most chance pairs before the sets
 themselves are compared.
 """
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import arrowtext as at
@@ -99,7 +100,7 @@ def _nodes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def describe(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id``, ``n_shingles``, the ``node`` that equal sets share, and the parity sketch of each text's set."""
+    """``doc_id``, ``n_shingles``, ``spare`` signatures, the ``node`` that equal sets share, and each set's parity sketch."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in at.pieces(batches, "text"):
@@ -108,23 +109,23 @@ def describe(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
             bit = np.repeat(np.arange(batch.num_rows), sizes) * 1024 + (hashes & np.uint64(1023)).astype(np.int64)
             odd = np.bincount(bit, minlength=batch.num_rows * 1024).astype(np.uint8) & 1
             sketch = np.packbits(odd.reshape(-1, 1024), axis=1).view(np.int64)
-            columns = [batch.column("doc_id"), pa.array(sizes.astype(np.int64)), pa.array(_nodes(hashes, bounds))]
+            columns = [batch.column("doc_id"), pa.array(sizes.astype(np.int64)), pa.array(spare_signatures(hashes, bounds))]
+            columns += [pa.array(_nodes(hashes, bounds))]
             columns += [pa.array(np.ascontiguousarray(sketch[:, i])) for i in range(16)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", *_SKETCH])
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "spare", "node", *_SKETCH])
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    return rows.mapInArrow(each, "doc_id bigint, n_shingles bigint, node bigint, " + ", ".join(f"{q} bigint" for q in _SKETCH))
+    return rows.mapInArrow(each, "doc_id bigint, n_shingles bigint, spare bigint, node bigint, " + ", ".join(f"{q} bigint" for q in _SKETCH))
 
 
-def signatures(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of the sets, and the set that each belongs to.
+def _filled_parts(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each band: the elements by set and part, where a part begins, and the part, set and band of each beginning.
 
     A band holds the sizes from over half a power of two up to it. Sets that may have a similar one in the next band
     are also described for that band.
     """
     sizes = np.diff(bounds)
     band = np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
-    found, owners = [], []
     for up in (0, 1):
         chosen = np.flatnonzero((sizes >= SMALLEST) & ((up == 0) | (sizes * 100 > SIMILAR_PERCENT << band)))
         if len(chosen) == 0:
@@ -135,10 +136,33 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
         parts = np.ceil((1 << (band + up)) / PART_ELEMENTS).astype(np.uint64) + np.uint64(EXTRA_PARTS)
         part = ((elements >> np.uint64(32)) * parts[row]) >> np.uint64(32)
         heads = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (row[1:] != row[:-1])]))
-        place = part[heads] * np.uint64(64) + (band[row[heads]] + up).astype(np.uint64)
+        yield elements, heads, part[heads], row[heads], band[row[heads]] + up
+
+
+def spare_signatures(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many signatures each set can do without and still share one with every similar set.
+
+    Sets of n and m elements that are similar differ in at most a ninth of n + m, and each such element spoils one part.
+    All other signatures are shared. If both sets leave out their most frequent ones, one fewer than they surely share,
+    the rarest that they share stays in both.
+    """
+    sizes = np.diff(bounds)
+    spare = np.full(len(sizes), np.iinfo(np.int64).max)
+    for _, _, _, row, band in _filled_parts(hashes, bounds):
+        sets, first, filled = np.unique(row, return_index=True, return_counts=True)
+        largest = np.minimum(sizes[sets] * 100 // SIMILAR_PERCENT, 1 << band[first])
+        differ = (sizes[sets] + largest) * (100 - SIMILAR_PERCENT) // (100 + SIMILAR_PERCENT)
+        spare[sets] = np.minimum(spare[sets], filled - differ - 1)
+    return np.where(sizes >= SMALLEST, np.maximum(spare, 0), 0)
+
+
+def signatures(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of the sets, one for each part that has elements, and the set that each belongs to."""
+    found, owners = [], []
+    for elements, heads, part, row, band in _filled_parts(hashes, bounds):
         content = np.add.reduceat(at.mix(elements ^ np.uint64(0x5BD1E995)), heads)
-        found.append(at.mix(content + at.mix(place)))
-        owners.append(row[heads])
+        found.append(at.mix(content + at.mix(part * np.uint64(64) + band.astype(np.uint64))))
+        owners.append(row)
     if not found:
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
     return np.concatenate(found), np.concatenate(owners)
@@ -220,8 +244,9 @@ def _groups(held: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
 def _may_link(a: str, b: str, sketch: tuple[str, ...] = _PARITY) -> Column:
     """Whether sizes and sketches leave room for the similarity: the sets differ at least where the sketches do."""
     total = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    apart = F.abs(F.col(f"{a}.n_shingles") - F.col(f"{b}.n_shingles"))
     differ = sum((F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in sketch), F.lit(0))
-    return differ * (100 + SIMILAR_PERCENT) <= total * (100 - SIMILAR_PERCENT)
+    return F.greatest(apart, differ) * (100 + SIMILAR_PERCENT) <= total * (100 - SIMILAR_PERCENT)
 
 
 def _folded(sketch: tuple[str, ...]) -> list[Column]:
@@ -328,11 +353,11 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     spark = docs.sparkSession
     members = materialize(describe(docs, width), work_dir(spark, "shingles"))
     filled = members.where("n_shingles > 0")
-    nodes = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", *_SKETCH)])
+    nodes = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "spare", *_SKETCH)])
     nodes = materialize(nodes, work_dir(spark, "nodes"))
     groups = materialize(shared_signatures(docs, width), work_dir(spark, "signatures"))
 
-    facts = nodes.select("node", "n_shingles", *_folded(_SKETCH))
+    facts = nodes.select("node", "n_shingles", "spare", *_folded(_SKETCH))
     spokes = groups.where("node <> leader").select("leader", "node").distinct().alias("s")
     spokes = spokes.join(facts.alias("x"), F.col("s.leader") == F.col("x.node")).join(facts.alias("y"), F.col("s.node") == F.col("y.node"))
     spokes = spokes.where(_may_link("x", "y")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
@@ -341,8 +366,10 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
 
     part = F.coalesce("component", "node").alias("part")
     placed = groups.join(found, "node", "left").select("signature", "node", part)
-    open_ = placed.groupBy("signature").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi")
-    placed = placed.join(open_.select("signature"), "signature").join(facts, "node")
+    open_ = placed.groupBy("signature").agg(F.min("part").alias("lo"), F.max("part").alias("hi"), F.count(F.lit(1)).alias("nodes"))
+    placed = placed.join(open_.where("lo < hi").select("signature", "nodes"), "signature").join(facts, "node")
+    frequent_first = Window.partitionBy("node").orderBy(F.desc("nodes"), "signature")
+    placed = placed.withColumn("place", F.row_number().over(frequent_first)).where("place > spare").drop("place", "nodes", "spare")
     apart = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.part") != F.col("y.part"))
     rest = placed.alias("x").join(placed.alias("y"), apart & _may_link("x", "y"))
     rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()

@@ -179,6 +179,23 @@ def test_similar_documents_match_brute_force(docs, empty):
     assert jaccard.similar_documents(empty).count() == 0
 
 
+def test_similar_sets_share_a_signature_that_neither_can_spare():
+    draw = np.random.default_rng(5)
+    for size in [*range(4, 40), 63, 64, 65, 127, 129, 146, 255, 256, 257, 500, 1024, 1025, 3000]:
+        for _ in range(10):
+            pool = draw.integers(0, 1 << 64, 2 * size, dtype=np.uint64, endpoint=False)
+            gone = int(draw.integers(0, size // 5 + 1))
+            # At most a fifth of the union is in one set only.
+            added = int(draw.integers(0, max((size - 5 * gone) // 4, 0) + 1))
+            sets = np.sort(pool[:size]), np.sort(pool[gone : size + added])
+            bounds = np.cumsum([0, *map(len, sets)])
+            spare = jaccard.spare_signatures(np.concatenate(sets), bounds)
+            found, owner = jaccard.signatures(np.concatenate(sets), bounds)
+            common = set(found[owner == 0].tolist()) & set(found[owner == 1].tolist())
+            # The shared signatures are the most frequent ones, which is the worst case.
+            assert len(common) > spare.max(), (size, gone, added)
+
+
 def test_fingerprints_tell_where_texts_differ(spark):
     rows = spark.createDataFrame([("One.\n\nTwo. Three.", "One.\n\nTwo. Four."), (None, ""), ("a\n\n\nb", "a\n\nb")], "a string, b string")
     a, b = merkle.sections(F.col("a")), merkle.sections(F.col("b"))
