@@ -26,8 +26,8 @@ from ledgerlake.llm.huffman import Codebook, code_lengths, pack, unpack
 from ledgerlake.session import work_dir
 
 BLOCK_BYTES = 1 << 20
-# Text encoded at once: the more, the fewer distinct chunks have to be looked up.
-TOKENIZE_BYTES = 1 << 24
+# Text encoded at once: more saves some lookups of distinct chunks, but takes memory several times its size.
+TOKENIZE_BYTES = 1 << 22
 CACHED_CHUNKS = 800_000
 END_ID = 2
 
