@@ -3,6 +3,9 @@
 The same person, address or number gets the same surrogate everywhere, whatever its case or punctuation, and two
 different ones never share one. A surrogate follows from a secret key and the value, so reruns agree; values whose
 surrogates collide, with one another or with a value that really occurs, are drawn again until none do.
+
+Names are found by the title before them, which stays and decides the gender of the surrogate. Each part of a name has
+a surrogate of its own, so that a person named in full is still the same one when only the last name follows later.
 """
 
 from __future__ import annotations
@@ -13,6 +16,14 @@ from pyspark.sql import functions as F
 from ledgerlake.session import work_dir
 from ledgerlake.sources.sinks import materialize
 
+# Titles by the gender they tell, and what a name is made of: capitalised parts, perhaps with particles before them.
+TITLES = {
+    "woman": "(?:Mrs|Ms|Miss|Frau|Madame|Mme|Mademoiselle|Mlle|Señora|Señorita|госпожа)",
+    "man": "(?:Mr|Herrn?|Monsieur|Señor|господин)",
+}
+PARTICLE = r"(?:(?:van|von)(?: de[rnm]?)?|de(?: (?:la|las|los))?|del|della|di|da|dos|du|bin|ibn|al|ten|ter)"
+NAME_PART = rf"(?: (?:{PARTICLE} )?(?:[dl]['’])?\p{{Lu}}(?:\.|[\p{{L}}\p{{M}}]*+(?:(?:-\p{{L}}|['’]\p{{Lu}})[\p{{L}}\p{{M}}]*+)*+))"
+
 # What counts as personal data: kind and pattern. The first kind that matches a whole mention is its kind.
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
@@ -21,8 +32,7 @@ KINDS = {
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\d.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\d)",
     "secret": r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])",
-    "woman": r"(?<=\b(?:Mrs|Ms|Mrs\.|Ms\.|Frau|Madame|Señora|госпожа) )\p{Lu}\p{Ll}+",
-    "man": r"(?<=\b(?:Mr|Mr\.|Herr|Monsieur|Señor|господин) )\p{Lu}\p{Ll}+",
+    **{gender: rf"(?<![\p{{L}}\p{{N}}]){title}\.?{NAME_PART}++" for gender, title in TITLES.items()},
 }
 
 # Given names by gender and script, from which names are put together.
@@ -37,14 +47,26 @@ NAMES = {
 PATTERN = "|".join(KINDS.values())
 
 # Every mention needs one of these near it, so texts without them are not searched.
-SIGNS = r"[0-9@]|M[rsa]|Frau|Herr|Mons|Señor|госп|[A-Fa-f]{32}"
+SIGNS = r"[0-9@]|M[rsailmo]|Frau|Herr|Señor|госп|[A-Fa-f]{32}"
 
 
 def kind_of(mention: Column) -> Column:
-    """Kind of a mention found by PATTERN; names, which need their surroundings, are what is left."""
+    """Kind of a mention found by PATTERN."""
     out = F.when(mention.contains("@"), "email").when(mention.startswith("+"), "phone")
     out = out.when(mention.rlike(r"^[\d.]+$") & mention.contains("."), "ip").when(mention.rlike(r"^\d{3}-\d\d-\d{4}$"), "ssn")
-    return out.when(mention.rlike(r"^[\d -]+$") & (F.length(mention) < 32), "card").when(mention.rlike("^[0-9A-Fa-f]{32,}$"), "secret")
+    out = out.when(mention.rlike(r"^[\d -]+$") & (F.length(mention) < 32), "card").when(mention.rlike("^[0-9A-Fa-f]{32,}$"), "secret")
+    return out.when(mention.rlike(rf"^{TITLES['woman']}[. ]"), "woman").otherwise("man")
+
+
+def _pieces(kind: Column, mention: Column) -> Column:
+    """The values of a mention, one for each part of a name, and what stands before each and is kept."""
+    parts = F.when(kind.isin(*TITLES), F.regexp_extract_all(mention, F.lit(rf"(?:^[^ ]+)?{NAME_PART}"), F.lit(0))).otherwise(F.array(mention))
+
+    def piece(part: Column) -> Column:
+        kept = F.when(kind.isin(*TITLES), F.regexp_extract(part, r"^.* (?:[dl]['’])?", 0)).otherwise("")
+        return F.struct(kept.alias("kept"), F.substring(part, F.length(kept) + 1, F.length(part)).alias("mention"))
+
+    return F.transform(parts, piece)
 
 
 def _canonical(kind: Column, mention: Column) -> Column:
@@ -111,7 +133,8 @@ def _dress(kind: Column, mention: Column, surrogate: Column) -> Column:
             F.substring(surrogate, F.length(F.regexp_replace(F.substring(mention, F.lit(1), i + 1), "[^0-9]", "")), F.lit(1)),
         ).otherwise(c),
     )
-    shouted = (mention == F.upper(mention)) & (mention != F.lower(mention))
+    # An initial is no shouting.
+    shouted = (mention == F.upper(mention)) & (mention != F.lower(mention)) & (F.length(mention) > 2)
     return F.when(kind.isin("phone", "card", "ssn"), F.array_join(digits, "")).when(shouted, F.upper(surrogate)).otherwise(surrogate)
 
 
@@ -123,23 +146,23 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_row"))
-    found = rows.where(F.col("text").rlike(SIGNS)).select("_row", F.posexplode(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))).alias("at", "mention"))
-    womanly = F.lower("mention").rlike("[aeiая]$")
-    kind = F.coalesce(kind_of(F.col("mention")), F.when(womanly, "woman").otherwise("man"))
-    found = found.withColumn("kind", kind).withColumn("value", _canonical(F.col("kind"), F.col("mention")))
+    found = rows.where(F.col("text").rlike(SIGNS)).select("_row", F.posexplode(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))).alias("at", "whole"))
+    found = found.withColumn("kind", kind_of(F.col("whole")))
+    found = found.select("_row", "at", "kind", F.posexplode(_pieces(F.col("kind"), F.col("whole"))).alias("part", "piece"))
+    found = found.select("_row", "at", "kind", "part", "piece.*").withColumn("value", _canonical(F.col("kind"), F.col("mention")))
     found = materialize(found, work_dir(spark, "mentions"))
     assigned = assign_surrogates(found.select("kind", "value").distinct(), key)
-    dressed = found.join(assigned, ["kind", "value"]).select(
-        "_row", F.struct("at", _dress(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("new")).alias("_new")
-    )
-    by_row = dressed.groupBy("_row").agg(F.transform(F.array_sort(F.collect_set("_new")), lambda x: x["new"]).alias("_new"))
-    rows = rows.join(by_row, "_row", "left")
-    parts = F.split("text", PATTERN, -1)
-    rebuilt = F.array_join(F.zip_with(parts, "_new", lambda part, new: F.concat(part, F.coalesce(new, F.lit("")))), "")
+    new = F.concat("kept", _dress(F.col("kind"), F.col("mention"), F.col("surrogate")))
+    dressed = found.join(assigned, ["kind", "value"]).select("_row", F.struct("at", "part", new.alias("new")).alias("_new"))
+    rows = rows.join(dressed.groupBy("_row").agg(F.collect_set("_new").alias("_new")), "_row", "left")
+    # The text before each mention goes in front of the mention's parts.
+    between = F.transform(F.split("text", PATTERN, -1), lambda t, i: F.struct(i.alias("at"), F.lit(-1).alias("part"), t.alias("new")))
+    rebuilt = F.array_join(F.transform(F.array_sort(F.concat(between, "_new")), lambda x: x["new"]), "")
+    mentions = F.size(F.filter("_new", lambda x: x["part"] == 0))
     return rows.select(
         "doc_id",
         F.when(F.col("_new").isNull(), F.col("text")).otherwise(rebuilt).alias("text"),
-        F.coalesce(F.size("_new"), F.lit(0)).cast("bigint").alias("n_replaced"),
+        F.when(F.col("_new").isNull(), 0).otherwise(mentions).cast("bigint").alias("n_replaced"),
     )
 
 

@@ -217,6 +217,26 @@ def test_surrogates_are_consistent_and_distinct(spark, empty):
     assert surrogates.replace_personal_data(empty, "k").count() == 0
 
 
+def test_surrogates_of_names_keep_title_and_gender(spark):
+    # Invented people.
+    texts = ["Ms Ingrid met Mr Andrea.", "Mr John Smith's car", "Mr. McDonald, Mrs O'Brien-Lee and Frau J. von Berg came", "Then Mr Smith left.", "госпожа Анна Петрова", "Madame d'Arc sah Herrn Meyer den Brief lesen"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(rows, "k").collect()}
+
+    def gender(name):
+        return {g for (g, _), names in surrogates.NAMES.items() if any(name.startswith(n) for n in names)}
+
+    first = re.fullmatch(r"Ms (\w+) met Mr (\w+)\.", got[0].text)
+    assert gender(first[1]) == {"woman"} and gender(first[2]) == {"man"} and got[0].n_replaced == 2
+    full = re.fullmatch(r"Mr (\w+) (\w+)'s car", got[1].text)
+    assert gender(full[1]) == gender(full[2]) == {"man"} and got[1].n_replaced == 1
+    assert got[3].text == f"Then Mr {full[2]} left."
+    three = re.fullmatch(r"Mr\. (\w+), Mrs (\w+) and Frau (\w+) von (\w+) came", got[2].text)
+    assert [gender(n) for n in three.groups()] == [{"man"}, {"woman"}, {"woman"}, {"woman"}]
+    assert re.fullmatch(r"госпожа \w+ \w+", got[4].text) and not re.search("Анна|Петрова", got[4].text)
+    assert re.fullmatch(r"Madame d'(?!Arc)\w+ sah Herrn (?!Meyer)\w+ den Brief lesen", got[5].text)
+
+
 def test_licenses(spark, empty):
     cases = {
         "Some words. Released under the MIT License.": ["MIT"],
