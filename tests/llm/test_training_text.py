@@ -237,11 +237,24 @@ def test_surrogates_of_names_keep_title_and_gender(spark):
     assert re.fullmatch(r"Madame d'(?!Arc)\w+ sah Herrn (?!Meyer)\w+ den Brief lesen", got[5].text)
 
 
+BSD_OPENING = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+
+
 def test_licenses(spark, empty):
     cases = {
         "Some words. Released under the MIT License.": ["MIT"],
         "THIS WORK IS LICENSED UNDER THE GNU GENERAL PUBLIC LICENSE, VERSION 3.": ["GPL-3.0"],
         "x\nLicensed under CC BY-NC 4.0.\nAll rights reserved.": ["CC-BY-NC-4.0", "proprietary"],
+        "This is licensed under the MIT License": ["MIT"],
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "under the terms of the GNU General Public License as published by the\n# Free Software Foundation; either version 2 of the License, or (at your option) any later version.": ["GPL-2.0"],
+        "released under GPLv3": ["GPL-3.0"],
+        "GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007": ["AGPL-3.0"],
+        "Distributed under the BSD-2-Clause license.": ["BSD-2-Clause"],
+        f"{BSD_OPENING}: 1. Keep the notice. 2. Reproduce it.": ["BSD-2-Clause"],
+        f"{BSD_OPENING}: 1. Keep the notice. 2. Reproduce it. 3. Neither the name of the copyright holder may be used.": ["BSD-3-Clause"],
+        "ISC License": ["ISC"],
+        "The MIT professor lost a driving license.": [],
         "The driving license office is closed.": [],
         "": [],
         None: [],
