@@ -1,7 +1,8 @@
 """Mixing sources to target weights with exact quotas.
 
-Each source is one long stream of words: its documents in a hashed order. The stream is cut into blocks, and the
-blocks are drawn in a permuted order, so that a source's quota is met to the word. A splitting tree deals the drawn
+Each source is one long stream of words: its documents in a hashed order. The stream is divided into blocks, and a
+document belongs whole to the block in which it begins. The blocks are drawn in a permuted order, in as many full passes
+as the source's quota holds; a last pass takes the stream's beginning up to the quota, where one document may be cut. A splitting tree deals the drawn
 blocks out to output shards: at each node a multivariate-hypergeometric draw decides how many blocks of each source
 go left. A node's draw depends on the seed and its place alone, so every task finds the same tree by itself.
 """
@@ -67,30 +68,20 @@ class Stream:
 
     def __post_init__(self) -> None:
         self.blocks = max(1, -(-self.words // self.block_words))
-        self.tail = self.words - (self.blocks - 1) * self.block_words
         self.passes = int(self.target // self.words) if self.words else 0
         self.rest = round(self.target - self.passes * self.words) if self.words else 0
-        self.factor = next(a for a in range(max(1, int(self.blocks * 0.618)), self.blocks + 2) if math.gcd(a, self.blocks) == 1)
+        self.last_blocks = -(-self.rest // self.block_words)
 
     def rank(self, block: np.ndarray, turn: int) -> np.ndarray:
-        """Place of each block in the permuted order of one pass over the source."""
-        shift = int(np.random.default_rng([SEED, self.number, turn]).integers(self.blocks))
-        return (block * self.factor + shift) % self.blocks
-
-    def words_before(self, rank: np.ndarray) -> np.ndarray:
-        """Words of the last, partial pass that lie before these places; the source's last block may be short."""
-        tail_rank = self.rank(np.array([self.blocks - 1]), self.passes)[0]
-        return rank * self.block_words - np.where(rank > tail_rank, self.block_words - self.tail, 0)
+        """Place of each block in the permuted order of one pass over the source, the last one perhaps over a part."""
+        blocks = self.blocks if turn < self.passes else self.last_blocks
+        factor = next(a for a in range(max(1, int(blocks * 0.618)), blocks + 2) if math.gcd(a, blocks) == 1)
+        shift = int(np.random.default_rng([SEED, self.number, turn]).integers(blocks))
+        return (block * factor + shift) % blocks
 
     def quota(self) -> int:
-        """Blocks drawn over all passes, the last one perhaps in part."""
-        if self.rest <= 0:
-            return self.passes * self.blocks
-        low, high = 0, self.blocks  # the first place that begins at or after the last word taken
-        while low < high:
-            middle = (low + high) // 2
-            low, high = (middle + 1, high) if self.words_before(np.array([middle]))[0] < self.rest else (low, middle)
-        return self.passes * self.blocks + low
+        """Blocks drawn over all passes."""
+        return self.passes * self.blocks + self.last_blocks
 
 
 class SplittingTree:
@@ -145,26 +136,19 @@ def _stream_places(sizes: DataFrame, rows: int) -> DataFrame:
 
 
 def _pieces(batch: pa.RecordBatch, streams: list[Stream], tree: SplittingTree) -> pa.RecordBatch:
-    """The parts of each document that the mix takes, with the shard and place where they go."""
+    """How often and how far the mix takes each document, with the shards and places where it goes."""
     source, size, first = (batch.column(n).to_numpy() for n in ("source_no", "size", "first"))
     found = []
     for stream in streams:
         mine = np.flatnonzero((source == stream.number) & (size > 0))
         if len(mine) == 0:
             continue
-        begin, end, width = first[mine], first[mine] + size[mine], stream.block_words
-        count = (end - 1) // width - begin // width + 1
-        doc = np.repeat(np.arange(len(mine)), count)
-        block = np.repeat(begin // width, count) + np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)
-        low, high = np.maximum(begin[doc], block * width), np.minimum(end[doc], (block + 1) * width)
+        begin, words = first[mine], size[mine]
         for turn in range(stream.passes + (stream.rest > 0)):
-            rank, stop = stream.rank(block, turn), high
-            if turn == stream.passes:
-                stop = np.minimum(high, block * width + np.maximum(stream.rest - stream.words_before(rank), 0))
-            taken = np.flatnonzero(stop > low)
-            place = turn * stream.blocks + rank[taken]
-            offset = begin[doc[taken]]
-            found.append((mine[doc[taken]], tree.shard(source[mine[doc[taken]]], place), place, low[taken] - offset, stop[taken] - offset))
+            stop = words if turn < stream.passes else np.minimum(words, stream.rest - begin)
+            taken = np.flatnonzero(stop > 0)
+            place = turn * stream.blocks + stream.rank(begin[taken] // stream.block_words, turn)
+            found.append((mine[taken], tree.shard(source[mine[taken]], place), place, np.zeros(len(taken), np.int64), stop[taken]))
     row, shard, place, low, high = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 5
     order = np.lexsort((low, place, row))
     fields = [pa.array(shard[order].astype(np.int32))] + [pa.array(x[order].astype(np.int64)) for x in (place, low, high)]
@@ -209,10 +193,10 @@ def draw_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: i
 
 
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """The mixed corpus, with the columns of ``docs``: a row for every piece drawn, in shards that are shuffled within.
+    """The mixed corpus, with the columns of ``docs``: a row for every time a document is drawn, in shuffled shards.
 
-    Most pieces are whole documents; one that crosses the border of a block is cut there. ``n_chars``, where there
-    is such a column, is that of the piece. Each ``doc_id`` should occur once.
+    Documents stay whole, but for one of each source that may be cut where the quota is met. ``n_chars``, where there
+    is such a column, is that of the row's text. Each ``doc_id`` should occur once.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -159,6 +159,22 @@ def test_mix_meets_its_targets(docs, empty):
     assert mixing.targets([10, 0, 1000]) == [30.0, 0.0, 980.0]
 
 
+def test_mix_keeps_documents_whole(spark):
+    sizes = {i: 30_000 if i % 10 == 0 else 50 + 37 * i for i in range(60)}
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(n)), "en", f"s{i % 3}", 0) for i, n in sizes.items()]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    texts, cut = {r[0]: r[1] for r in rows}, Counter()
+    mixed = mixing.mix_documents(docs).collect()
+    for r in mixed:
+        assert texts[r.doc_id].startswith(r.text.strip()) and r.n_chars == len(r.text)
+        cut[r.source] += r.text != texts[r.doc_id]
+    assert len(mixed) > 30 and max(cut.values()) <= 1
+    taken = Counter()
+    for r in mixed:
+        taken[r.source] += len(r.text.split())
+    assert all(abs(taken[s.source] - s.target) <= 1 for s in mixing.draw_mix(docs)[1].collect())
+
+
 def test_similar_documents_match_brute_force(docs, empty):
     sets, parent = {}, {}
     for i, text in enumerate(made_up_texts()):
