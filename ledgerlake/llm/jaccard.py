@@ -384,8 +384,24 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     return rows.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each ``doc_id``, that with the smallest text; only repeated ones are shuffled."""
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = materialize(repeated, work_dir(docs.sparkSession, "repeated_ids"))
+    if repeated.isEmpty():
+        return docs
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    several = docs.join(repeated, "doc_id", "left_semi").withColumn("_copy", first).where("_copy = 1").select(*docs.columns)
+    several = materialize(several, work_dir(docs.sparkSession, "first_rows"))
+    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(several)
+
+
 def keep_one_of_each(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` without near-duplicates: of every group of linked documents the one with the smallest id stays."""
+    """``docs`` without near-duplicates: of every group of linked documents the one with the smallest id stays.
+
+    Of rows that repeat a ``doc_id`` one stays as well, so that every id is unique afterwards.
+    """
+    docs = _one_row_per_id(docs)
     gone = similar_documents(docs, width).where("component_id <> doc_id").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 

@@ -195,6 +195,12 @@ def test_similar_documents_match_brute_force(docs, empty):
     assert jaccard.similar_documents(empty).count() == 0
 
 
+def test_one_row_stays_of_a_repeated_id(spark):
+    rows = [(1, "some plain words here"), (1, "some plain words here"), (2, "quite another text"), (2, "and a third one"), (3, "Some plain WORDS here"), (4, None)]
+    kept = jaccard.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(kept.collect(), key=lambda r: r.doc_id) == [(1, rows[0][1]), (2, "and a third one"), (4, None)]
+
+
 def test_similar_sets_share_a_signature_that_neither_can_spare():
     draw = np.random.default_rng(5)
     for size in [*range(4, 40), 63, 64, 65, 127, 129, 146, 255, 256, 257, 500, 1024, 1025, 3000]:
