@@ -24,17 +24,42 @@ TITLES = {
 PARTICLE = r"(?:(?:van|von)(?: de[rnm]?)?|de(?: (?:la|las|los))?|del|della|di|da|dos|du|bin|ibn|al|ten|ter)"
 NAME_PART = rf"(?: (?:{PARTICLE} )?(?:[dl]['’])?\p{{Lu}}(?:\.|[\p{{L}}\p{{M}}]*+(?:(?:-\p{{L}}|['’]\p{{Lu}})[\p{{L}}\p{{M}}]*+)*+))"
 
+PHONES = [
+    # International, in the usual three groups or in any others of at least eight digits.
+    r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
+    r"(?:\+|(?<![\d.-])00)(?=(?:[ ./()-]{0,3}\d){8})\d{1,3}(?:[ ./-]?(?:\(\d{1,5}\) ?)?\d{1,8}){1,6}+",
+    # National: area code in brackets, 3-3-4 digits, pairs after a zero, and area codes that begin with a zero.
+    r"\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
+    r"(?<![\d.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\d-])",
+    r"(?<![\d.-])0\d(?:[ .-]\d\d){4}(?!\d)",
+    r"(?<![\d.-])0\d{2,4}(?:[ /-]\d{5,8}|[ /-]\d{3,4}[ -]\d{3,4})(?![ -]?\d)",
+    # Any other digits after a word for telephone.
+    r"(?=\d)(?<=(?i:phone|mobile|fax|tel|tél|telefon|téléphone|teléfono|móvil)[.:]{0,2} {0,2})\d(?:[ ./-]?\d){7,14}(?!\d)",
+]
+KEY = "[A-Za-z0-9_+/.=~-]"
+SECRETS = [
+    r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])",
+    # Keys of any letters with a digit, after a word that announces them or with a well-known beginning.
+    rf"(?<!{KEY}{{2}})(?={KEY}{{16}})(?={KEY}*?\d)(?<=(?i:token|key|secret|password|bearer)[\"']?[ :=]{{1,4}}[\"']?){KEY}*+(?<![.])",
+    rf"(?<![0-9A-Za-z])(?:AKIA|gh[pousr]_|sk[-_]|xox[abp]-|eyJ){KEY}{{16,}}(?<![.])",
+]
+
 # What counts as personal data: kind and pattern. The first kind that matches a whole mention is its kind.
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
+    "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?=(?:[A-Z ]*+\d){8})(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])",
+    "ipv6": r"(?<![0-9A-Za-z:.])(?=[0-9A-Fa-f:]{7})(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?=[0-9A-Fa-f:]*?::)(?=[A-Fa-f:]*\d)(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4})(?![0-9A-Za-z:])",
+    "phone": "|".join(PHONES),
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\d.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\d)",
-    "secret": r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])",
+    "secret": "|".join(SECRETS),
     **{gender: rf"(?<![\p{{L}}\p{{N}}]){title}\.?{NAME_PART}++" for gender, title in TITLES.items()},
 }
 
+# Kinds whose mentions may be grouped by other characters.
+NUMBERS = ("phone", "card", "ssn", "iban")
+
 # Given names by gender and script, from which names are put together.
 NAMES = {
     ("woman", "latin"): ["Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nora", "Paula", "Sara", "Vera"],
@@ -52,10 +77,11 @@ SIGNS = r"[0-9@]|M[rsailmo]|Frau|Herr|Señor|госп|[A-Fa-f]{32}"
 
 def kind_of(mention: Column) -> Column:
     """Kind of a mention found by PATTERN."""
-    out = F.when(mention.contains("@"), "email").when(mention.startswith("+"), "phone")
-    out = out.when(mention.rlike(r"^[\d.]+$") & mention.contains("."), "ip").when(mention.rlike(r"^\d{3}-\d\d-\d{4}$"), "ssn")
-    out = out.when(mention.rlike(r"^[\d -]+$") & (F.length(mention) < 32), "card").when(mention.rlike("^[0-9A-Fa-f]{32,}$"), "secret")
-    return out.when(mention.rlike(rf"^{TITLES['woman']}[. ]"), "woman").otherwise("man")
+    out = F.when(mention.contains("@"), "email").when(mention.rlike(rf"^{TITLES['woman']}\.? "), "woman").when(mention.rlike(rf"^{TITLES['man']}\.? "), "man")
+    out = out.when(mention.contains(":"), "ipv6").when(mention.rlike(rf"^(?:{KINDS['iban']})$"), "iban")
+    out = out.when(mention.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), "ip").when(mention.rlike(r"^\d{3}-\d\d-\d{4}$"), "ssn")
+    out = out.when(mention.rlike(r"^\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}$"), "card").when(mention.rlike("^[0-9A-Fa-f]{32,}$"), "secret")
+    return out.when(mention.rlike(r"^[\d +()./-]+$"), "phone").otherwise("secret")
 
 
 def _pieces(kind: Column, mention: Column) -> Column:
@@ -70,8 +96,9 @@ def _pieces(kind: Column, mention: Column) -> Column:
 
 
 def _canonical(kind: Column, mention: Column) -> Column:
-    """What all mentions of one entity have in common: digits of numbers, lower case of the rest."""
-    return F.when(kind.isin("phone", "card", "ssn"), F.regexp_replace(mention, "[^0-9]", "")).otherwise(F.lower(mention))
+    """What all mentions of one entity have in common: numbers without grouping, in lower case but for mixed secrets."""
+    mixed = (kind == "secret") & mention.rlike("[A-Z]") & mention.rlike("[a-z]")
+    return F.when(kind.isin(*NUMBERS), F.lower(F.regexp_replace(mention, "[^0-9A-Za-z]", ""))).when(mixed, mention).otherwise(F.lower(mention))
 
 
 def _draw(kind: Column, value: Column, turn: Column, key: str) -> Column:
@@ -87,9 +114,9 @@ def _draw(kind: Column, value: Column, turn: Column, key: str) -> Column:
         before = F.substring(value, i, F.lit(1))
         opens = (kind == "ip") & ((i == 0) | (before == "."))
         triple = opens & F.substring(value, i + 1, F.lit(3)).rlike(r"^\d{3}$")
-        out = F.when((kind == "email") & (i + 1 >= at_sign), c).when((kind == "phone") & (i == 0), c)
+        out = F.when((kind == "email") & (i + 1 >= at_sign), c).when((kind == "phone") & (i == 0), c).when((kind == "iban") & (i < 2), c)
         out = out.when(triple, F.lit("1")).when(opens & c.rlike("[0-9]"), pick("123456789", i))
-        out = out.when((kind == "secret") & c.rlike("[a-f]"), pick("abcdef", i))
+        out = out.when(kind.isin("secret", "ipv6") & c.rlike("[a-f]"), pick("abcdef", i)).when(c.rlike("[A-Z]"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", i))
         return out.when(c.rlike("[0-9]"), pick("0123456789", i)).when(c.rlike("[a-z]"), pick("abcdefghijklmnopqrstuvwxyz", i)).otherwise(c)
 
     masked = F.array_join(F.transform(F.split(value, ""), character), "")
@@ -115,7 +142,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         first = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("turn", "value")).alias("owner"), F.count(F.lit(1)).alias("n"))
         shared = first.where("n > 1").select("kind", "surrogate", F.col("owner.value").alias("keeper"))
         real = entities.select("kind", F.col("value").alias("surrogate")).distinct().withColumn("real", F.lit(True))
-        checked = drawn.withColumn("_plain", F.lower("surrogate")).join(shared, ["kind", "surrogate"], "left")
+        checked = drawn.withColumn("_plain", F.when(F.col("kind") == "secret", F.col("surrogate")).otherwise(F.lower("surrogate"))).join(shared, ["kind", "surrogate"], "left")
         checked = checked.join(real.withColumnRenamed("surrogate", "_plain"), ["kind", "_plain"], "left")
         again = F.coalesce(F.col("keeper") != F.col("value"), F.lit(False)) | F.coalesce("real", F.lit(False))
         checked = materialize(checked.select("kind", "value", "turn", "surrogate", again.alias("again")), work_dir(spark, "surrogates"))
@@ -129,13 +156,13 @@ def _dress(kind: Column, mention: Column, surrogate: Column) -> Column:
     digits = F.transform(
         F.split(mention, ""),
         lambda c, i: F.when(
-            c.rlike("[0-9]"),
-            F.substring(surrogate, F.length(F.regexp_replace(F.substring(mention, F.lit(1), i + 1), "[^0-9]", "")), F.lit(1)),
+            c.rlike("[0-9A-Za-z]"),
+            F.substring(F.upper(surrogate), F.length(F.regexp_replace(F.substring(mention, F.lit(1), i + 1), "[^0-9A-Za-z]", "")), F.lit(1)),
         ).otherwise(c),
     )
     # An initial is no shouting.
     shouted = (mention == F.upper(mention)) & (mention != F.lower(mention)) & (F.length(mention) > 2)
-    return F.when(kind.isin("phone", "card", "ssn"), F.array_join(digits, "")).when(shouted, F.upper(surrogate)).otherwise(surrogate)
+    return F.when(kind.isin(*NUMBERS), F.array_join(digits, "")).when(shouted, F.upper(surrogate)).otherwise(surrogate)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:

@@ -259,6 +259,24 @@ def test_surrogates_of_names_keep_title_and_gender(spark):
     assert re.fullmatch(r"Madame d'(?!Arc)\w+ sah Herrn (?!Meyer)\w+ den Brief lesen", got[5].text)
 
 
+def test_surrogates_cover_many_formats(spark):
+    # Invented numbers and keys.
+    found = ["(555) 010-1234", "+33 1 23 45 67 89", "555-010-1234", "01 23 45 67 89", "030 1234567", "020 7946 0958", "+49 (0)30 123456", "+1 (555) 010-1234"]
+    found += ["2001:db8::8a2e:370:7334", "2001:0db8:0000:0000:0000:8a2e:0370:7334", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"]
+    found += ["192.0.2.44", "078-05-1120", "4111 1111 1111 1111", "0123456789abcdef0123456789abcdef"]
+    texts = [f"See {x}, then go." for x in found]
+    keys = ['api_key = "Zx9kQw7LmN2pRt5vYb8c"', "token: hJ4-kLmz_Qw8rTyUiOp3", "Phone: 612 345 678"]
+    plain = ["At 12:30:45 on 2024-01-02 we had 1 234 567 words, std::vector and 3.14159.", "The key internationalization is long.", "COPY OF AB12 THIS TEXT"]
+    rows = spark.createDataFrame(list(enumerate(texts + keys + plain)), "doc_id bigint, text string")
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(rows, "k").collect()}
+    shape = lambda t: re.sub("[A-Z]", "A", re.sub("[0-9a-z]", "0", t))
+    for i, text in enumerate(texts + keys):
+        assert got[i].n_replaced == 1 and got[i].text != text and shape(got[i].text) == shape(text), (text, got[i].text)
+        if i < len(found):
+            assert re.fullmatch(r"See .*, then go\.", got[i].text) and sum(a != b for a, b in zip(text, got[i].text)) > 3, (text, got[i].text)
+    assert [got[len(texts + keys) + i].text for i in range(len(plain))] == plain
+
+
 BSD_OPENING = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
 
 
