@@ -144,7 +144,7 @@ def estimate_rules(docs: DataFrame, rules: Mapping[str, str] = RULES, sample_row
     total = docs.count()
     part = docs.select("doc_id", "text").sample(min(1.0, sample_rows / max(total, 1)), seed=7)
     seen = measure(part).where(~too_short_or_repetitive())
-    sample = materialize(seen.coalesce(1), work_dir(docs.sparkSession, "rule_sample"))
+    sample = materialize(seen.repartition(8), work_dir(docs.sparkSession, "rule_sample"))
 
     def run(condition: str) -> tuple[float, float]:
         best, rejected = float("inf"), 0.0
