@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Row bound under which a lookup table is shipped whole to every task instead of shuffling the facts.
@@ -105,3 +105,22 @@ def attach_group_min(df: DataFrame, key: str, value: Column, name: str) -> DataF
     """
     mins = df.groupBy(key).agg(F.min(value).alias(name))
     return df.join(mins, key, "left")
+
+
+def runs_by_key(versions: DataFrame, key: str, start: str, value: str, name: str = "runs") -> DataFrame:
+    """One row per key with its ``name``: a list of ``(start, value)`` in order of ``start``, one for each change of value.
+
+    ``versions`` holds at most one row for each key and start. Versions that repeat the value before them (null equals
+    null) add nothing, so the list is as long as the value's history, not as the number of versions.
+    """
+    w = Window.partitionBy(key).orderBy(start)
+    before = versions.withColumn("_n", F.row_number().over(w)).withColumn("_before", F.lag(value).over(w))
+    changes = before.where((F.col("_n") == 1) | ~F.col("_before").eqNullSafe(F.col(value)))
+    run = F.struct(F.col(start).alias("start"), F.col(value).alias("value"))
+    return changes.groupBy(key).agg(F.sort_array(F.collect_list(run)).alias(name))
+
+
+def run_at(runs: Column, when: Column) -> Column:
+    """The value that a list of :func:`runs_by_key` has at ``when``; the first one before its start."""
+    begun = F.filter(runs, lambda r: r["start"] <= when)
+    return F.coalesce(F.try_element_at(begun, F.lit(-1)), F.get(runs, 0))["value"]

@@ -61,10 +61,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_parquet_checked(spark, table_path(base, name), RAW_SCHEMAS[name], name)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV files with a header against a declared schema; a header that differs is rejected."""
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, dialect: dict | None = None) -> DataFrame:
+    """Read CSV files with a header against a declared schema; a header that differs is rejected.
+
+    Each task compares the header of its own file. ``dialect`` holds further options of Spark's CSV reader.
+    """
     return (
         spark.read.schema(schema)
+        .options(**(dialect or {}))
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")

@@ -10,7 +10,7 @@ import pytest
 
 from .compare import assert_same
 
-MODULES = ["ledger", "spend", "filters", "checks", "semistructured", "skew", "layers", "increments", "streams"]
+MODULES = ["ledger", "spend", "filters", "checks", "semistructured", "skew", "layers", "increments", "streams", "customers"]
 HEAVY = {"layers", "increments", "streams"}
 
 
