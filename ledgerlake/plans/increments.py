@@ -9,6 +9,9 @@ State lives in one folder:
 ``gold_daily/v=<version>``, ``gold_customer/v=<version>``
     Gold versions written by each commit. A commit reads the previous versions and writes new ones, so no
     job overwrites a table it is reading, and a retried commit rewrites only its own version.
+``gold_daily_changes/version=..``, ``gold_customer_changes/version=..``
+    What each batch added to Gold and took from it. Gold as of any batch is the sum of the changes up to it (see
+    :func:`read_gold_after`).
 ``quarantine/run_id=..``, ``dq_report/run_id=..``
     Per-batch outputs (each row carries its batch's ingest date), one partition per commit, replaced as a whole
     by a retry of the same commit.
@@ -16,12 +19,14 @@ State lives in one folder:
     One row per batch, written last. The run log is the commit record: it names the version each batch
     committed and the mark after it; batches without a row are pending and run again after a stop.
 
-The run id names a commit and is derived from its first and last batch, so a retry reuses it.
+The run id names a commit and is derived from its first and last batch, so a retry reuses it. Versions are numbered in
+the order of commits. An ingest date that lands after later ones were loaded is a batch like any other: its mark is that
+of the dates before it, and its rows join Silver as it is by then.
 
 Batches are applied in order, several per commit. That is exact: the mark after a batch is the greatest of the
 previous mark and the latest good date of that batch, so the marks of a chunk follow from one small aggregate
-(one row per batch); an upsert keeps the greatest version per key whatever the grouping of changes; and Gold
-deltas (+ new version, - replaced version) add up over batches.
+(one row per batch), and an upsert keeps the greatest version per key whatever the grouping of changes. What each batch
+changes in Gold follows from the order of a transaction's versions, in one pass over the whole commit.
 """
 
 from __future__ import annotations
@@ -29,11 +34,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parse import is_blank, wall_clock
-from ..operators.incremental import DEFAULT_MARK, merge_counted_totals, signed_delta
+from ..operators.incremental import DEFAULT_MARK, merge_counted_totals
 from ..operators.quality import failed, mark_known_keys, reason_of
 from ..operators.ranking import pick_per_key
 from ..session import work_dir
@@ -98,27 +103,25 @@ def read_version(spark: SparkSession, state: IncrementState, name: str, ddl: str
     return spark.read.schema(ddl).parquet(state.table(name, version))
 
 
-def latest_commit(spark: SparkSession, state: IncrementState, before: dt.date | None = None) -> tuple[str | None, dt.date]:
-    """Version written by the last committed batch (dated before ``before`` when given) and the mark after it.
+def latest_version(spark: SparkSession, state: IncrementState) -> str | None:
+    """Version written by the last commit, or None before the first one."""
+    return read_run_log(spark, state).agg(F.max("version")).first()[0]
 
-    A commit reads the state left by the batches before its first one, so a retry of a commit whose run-log
-    rows already exist recomputes the same result instead of reading the version it is about to rewrite.
-    """
-    log = read_run_log(spark, state)
-    if before is not None:
-        log = log.where(F.col("ingest_date") < F.lit(before))
-    row = log.orderBy(F.col("ingest_date").desc()).select("version", "watermark_after").first()
-    if row is None:
-        return None, DEFAULT_MARK
-    return row["version"], row["watermark_after"]
+
+def committed_versions(spark: SparkSession, state: IncrementState) -> list[str]:
+    """Versions of the commits recorded in the run log."""
+    return [r[0] for r in read_run_log(spark, state).select("version").distinct().collect()]
 
 
-def committed_versions(spark: SparkSession, state: IncrementState, before: dt.date | None = None) -> list[str]:
-    """Versions of the commits recorded in the run log (of batches dated before ``before`` when given)."""
-    log = read_run_log(spark, state)
-    if before is not None:
-        log = log.where(F.col("ingest_date") < F.lit(before))
-    return [r[0] for r in log.select("version").distinct().collect()]
+def marks_of(batches: list[dt.date], latest_good: dict, logged: list[tuple[dt.date, dt.date]]) -> list[tuple]:
+    """``(batch, mark before, mark after)``: the mark before is the greatest one after any earlier ingest date."""
+    logged, mark, out = sorted(logged), DEFAULT_MARK, []
+    for b in batches:
+        while logged and logged[0][0] < b:
+            mark = max(mark, logged.pop(0)[1])
+        before, mark = mark, max(mark, latest_good.get(b) or mark)
+        out.append((b, before, mark))
+    return out
 
 
 # Silver partitions hold one calendar month of txn_date: a daily commit (late rows up to two months back)
@@ -184,6 +187,51 @@ def apply_changes(silver: DataFrame, good: DataFrame) -> tuple[DataFrame, DataFr
     return kept.unionByName(entered), entered, replaced
 
 
+def batch_changes(good: DataFrame, entered: DataFrame, replaced: DataFrame) -> DataFrame:
+    """What each batch adds to Silver (``sign`` 1) and takes from it (-1), for batches applied in one commit.
+
+    ``good`` holds the good rows with their ``ingest_date``. The best version of each batch is set against the greatest
+    one before it, which is that of the stored row or of an earlier batch. Only transactions that end with another
+    version than they had need a look; for the others no version was greater.
+    """
+    cols = [c for c in LEDGER_COLUMNS if c != "txn_id"]
+    moved = good.join(entered.select("txn_id"), "txn_id", "left_semi")
+    best = pick_per_key(moved, ["txn_id", "ingest_date"], LEDGER_VERSION_ORDER, columns=cols)
+    stored = replaced.withColumn("ingest_date", F.lit(None).cast("date"))
+    version = F.struct(*LEDGER_VERSION_ORDER, "txn_date")
+    earlier = Window.partitionBy("txn_id").orderBy(F.col("ingest_date").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    versions = best.unionByName(stored).select("ingest_date", version.alias("new"), F.max(version).over(earlier).alias("old"))
+    won = versions.where(F.col("ingest_date").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old"))))
+    signed = lambda sign, v: F.struct(F.lit(sign).cast("bigint").alias("sign"), F.col(v).alias("row"))
+    sides = won.select("ingest_date", F.explode(F.array(signed(1, "new"), signed(-1, "old"))).alias("c"))
+    return sides.where("c.row is not null").select("ingest_date", "c.sign", "c.row.txn_date", "c.row.customer_id", "c.row.amount")
+
+
+def merge_gold(spark: SparkSession, state: IncrementState, name: str, ddl: str, changes: DataFrame, previous: str | None, version: str) -> None:
+    """Store the changes of every batch to a Gold table, then the table merged with them, as ``version``."""
+    key, count, total = (c.split()[0] for c in ddl.split(", "))
+    per_batch = changes.groupBy("ingest_date", key).agg(
+        F.sum("sign").alias(count), F.sum(F.col("amount") * F.col("sign")).cast("decimal(38,2)").alias(total)
+    )
+    path = f"{state.root}/{name}_changes/version={version}"
+    write_overwrite(per_batch, path)
+    merged = merge_counted_totals(read_version(spark, state, name, ddl, previous),
+                                  spark.read.schema(per_batch.schema).parquet(path), [key], count, total)
+    write_overwrite(merged, state.table(name, version))
+
+
+def read_gold_after(spark: SparkSession, state: IncrementState, name: str, ddl: str, batch: dt.date) -> DataFrame:
+    """A Gold table as it was after one batch: the sum of the changes of all batches applied up to it."""
+    key, count, total = (c.split()[0] for c in ddl.split(", "))
+    log = read_run_log(spark, state).select("ingest_date", "version")
+    own = log.where(F.col("ingest_date") == F.lit(batch)).select(F.struct("version", "ingest_date").alias("_own"))
+    changes = read_or_empty(spark, f"{state.root}/{name}_changes", f"ingest_date date, {ddl}, version string")
+    # The log has one row for each batch.
+    until = log.join(F.broadcast(own), F.struct("version", "ingest_date") <= F.col("_own")).drop("_own")
+    applied = changes.join(F.broadcast(until), ["version", "ingest_date"], "left_semi")
+    return merge_counted_totals(spark.createDataFrame([], ddl), applied, [key], count, total)
+
+
 def commit_batches(
     spark: SparkSession,
     state: IncrementState,
@@ -193,9 +241,14 @@ def commit_batches(
     run_ts: dt.datetime,
     use_mark: bool = True,
 ) -> None:
-    """Apply the batches ``batches`` (ingest dates, ascending) of ``rows`` as one commit."""
-    prev_version, mark = latest_commit(spark, state, before=batches[0])
-    version = str(batches[-1])
+    """Apply the batches ``batches`` (ingest dates, ascending) of ``rows`` as one commit; those applied before are left out."""
+    logged = [tuple(r) for r in read_run_log(spark, state).select("ingest_date", "watermark_after").collect()]
+    applied = {d for d, _ in logged}
+    batches = [b for b in batches if b not in applied]
+    if not batches:
+        return
+    prev_version = latest_version(spark, state)
+    version = f"{int(prev_version or 0) + 1:08d}"
     run_id = f"ingest-{batches[0].isoformat()}-{batches[-1].isoformat()}"
     rules = txn_rules() + [("bad_fk", ~F.col("_known"))]
     typed = mark_known_keys(typed_txns(rows), known, ["customer_id"], "_known")
@@ -208,12 +261,7 @@ def commit_batches(
     latest_good = dict(
         tagged.where(F.col("quarantine_reason").isNull()).groupBy("ingest_date").agg(F.max("txn_date").alias("d")).collect()
     )
-    marks = []
-    for b in batches:
-        before = mark
-        if use_mark and latest_good.get(b) is not None:
-            mark = max(mark, latest_good[b])
-        marks.append((b, before, mark))
+    marks = marks_of(batches, latest_good if use_mark else {}, logged)
     marks_df = spark.createDataFrame(marks, "ingest_date date, watermark_before date, watermark_after date")
 
     candidate = F.col("txn_date").isNull() | (F.col("txn_date") >= F.col("watermark_before"))
@@ -225,24 +273,17 @@ def commit_batches(
     # Silver: only the partitions touched by this commit are rewritten.
     good = cand.where(F.col("quarantine_reason").isNull()).select(
         "txn_id", "customer_id", F.col("txn_ts_ts").alias("txn_ts"), "txn_date", F.col("amount_dec").alias("amount"),
-        "merchant", "txn_type", "ingest_ts",
+        "merchant", "txn_type", "ingest_ts", "ingest_date",
     )
     store = silver_store(spark, state)
-    current = store.current_dates(committed_versions(spark, state, before=batches[0]))
+    current = store.current_dates(committed_versions(spark, state))
     entered, replaced = upsert_dated(store, current, good, version, f"{state.root}/changes/v={version}")
 
-    daily = merge_counted_totals(
-        read_version(spark, state, "gold_daily", GOLD_DAILY_DDL, prev_version),
-        signed_delta(entered, replaced, ["txn_date"], "daily_txn_count", "daily_total_spend"),
-        ["txn_date"], "daily_txn_count", "daily_total_spend",
-    )
-    write_overwrite(daily, state.table("gold_daily", version))
-    per_customer = merge_counted_totals(
-        read_version(spark, state, "gold_customer", GOLD_CUSTOMER_DDL, prev_version),
-        signed_delta(entered, replaced, ["customer_id"], "txn_cnt", "total_amount"),
-        ["customer_id"], "txn_cnt", "total_amount",
-    )
-    write_overwrite(per_customer, state.table("gold_customer", version))
+    changes = batch_changes(good, entered, replaced)
+    write_overwrite(changes, f"{state.root}/staging/v={version}-changes")
+    changes = spark.read.schema(changes.schema).parquet(f"{state.root}/staging/v={version}-changes")
+    merge_gold(spark, state, "gold_daily", GOLD_DAILY_DDL, changes, prev_version, version)
+    merge_gold(spark, state, "gold_customer", GOLD_CUSTOMER_DDL, changes, prev_version, version)
 
     # Quarantine: candidates failing a rule, orphans as bad_fk; one partition per commit, each row with its batch.
     raw_cols = ["txn_id", "customer_id", "txn_ts", "amount", "merchant", "txn_type", "ingest_ts", "src_file"]
@@ -310,7 +351,7 @@ def run_increments(
         pending = pending[:max_batches]
     for i in range(0, len(pending), batches_per_commit):
         chunk = pending[i : i + batches_per_commit]
-        rows = bronze.where(F.col("ingest_date").between(F.lit(chunk[0]), F.lit(chunk[-1])))
+        rows = bronze.where(F.col("ingest_date").isin(chunk))
         commit_batches(spark, state, rows, chunk, known, run_ts, use_mark)
     return len(pending)
 
@@ -320,8 +361,7 @@ def read_state(spark: SparkSession, state: IncrementState, name: str, ddl: str)
     if name == "silver":
         store = silver_store(spark, state)
         return store.read(store.current_dates(committed_versions(spark, state))).select(*LEDGER_COLUMNS)
-    version, _ = latest_commit(spark, state)
-    return read_version(spark, state, name, ddl, version)
+    return read_version(spark, state, name, ddl, latest_version(spark, state))
 
 
 def _load(spark: SparkSession, base: str, use_mark: bool, job: str) -> IncrementState:

@@ -173,3 +173,49 @@ def test_partition_counts_add_up_and_show_the_hot_key(spark, sf001):
     assert sum(counts) == led.count()
     hottest = led.groupBy("customer_id").count().agg(F.max("count")).first()[0]
     assert max(counts) >= hottest
+
+
+# Rows made up for the test: (txn_id, customer, time, amount, landed on this day of January 2024).
+LATE_LANDINGS = [
+    ("a", 1, "2024-01-01 10:00:00", "5.00", 2), ("b", 1, "2024-01-01 11:00:00", "6.00", 2),
+    ("c", 2, "2024-01-03 09:00:00", "7.00", 3), ("a", 1, "2024-01-02 10:00:00", "8.00", 3),
+    ("d", 2, "2024-01-04 09:00:00", "9.00", 4), ("b", 2, "2024-01-04 11:00:00", "1.00", 4), ("a", 1, "2024-01-04 10:00:00", "2.00", 4),
+]
+
+
+def _landed(spark, days):
+    rows = [(i, c, ts, a, "shop", "purchase", dt.datetime(2024, 1, d, 12), "f") for i, c, ts, a, d in LATE_LANDINGS if d in days]
+    return spark.createDataFrame(rows, RAW_SCHEMAS["txn_feed"]).withColumn("ingest_date", F.to_date("ingest_ts"))
+
+
+@pytest.mark.parametrize("use_mark", [True, False])
+def test_ingest_date_that_lands_late_is_loaded(spark, use_mark):
+    known = spark.createDataFrame([(1,), (2,)], "customer_id bigint")
+    late, whole = (increments.IncrementState(work_dir(spark, "late_landing")) for _ in range(2))
+    increments.run_increments(spark, _landed(spark, {2, 4}), known, late, use_mark=use_mark)
+    assert increments.run_increments(spark, _landed(spark, {2, 3, 4}), known, late, use_mark=use_mark) == 1
+    assert increments.run_increments(spark, _landed(spark, {2, 3, 4}), known, late, use_mark=use_mark) == 0
+    increments.run_increments(spark, _landed(spark, {2, 3, 4}), known, whole, use_mark=use_mark)
+    for name, ddl in [("silver", increments.SILVER_DDL), ("gold_daily", increments.GOLD_DAILY_DDL), ("gold_customer", increments.GOLD_CUSTOMER_DDL)]:
+        got = rows_of_spark(increments.read_state(spark, late, name, ddl))
+        assert got and got == rows_of_spark(increments.read_state(spark, whole, name, ddl))
+
+
+@pytest.mark.parametrize("batches_per_commit", [1, 2, 10])
+def test_gold_after_every_batch_equals_silver_then(spark, batches_per_commit):
+    known = spark.createDataFrame([(1,), (2,)], "customer_id bigint")
+    state = increments.IncrementState(work_dir(spark, "gold_per_batch"))
+    increments.run_increments(spark, _landed(spark, {2, 3, 4}), known, state, use_mark=False, batches_per_commit=batches_per_commit)
+    for day in (2, 3, 4):
+        latest = {}
+        for txn, customer, ts, amount, landed in LATE_LANDINGS:
+            if landed <= day:
+                latest[txn] = (ts[:10], customer, float(amount))
+        batch = dt.date(2024, 1, day)
+        for k, name, ddl in [(0, "gold_daily", increments.GOLD_DAILY_DDL), (1, "gold_customer", increments.GOLD_CUSTOMER_DDL)]:
+            want = {}
+            for row in latest.values():
+                n, total = want.get(str(row[k]), (0, 0.0))
+                want[str(row[k])] = (n + 1, total + row[2])
+            got = increments.read_gold_after(spark, state, name, ddl, batch).collect()
+            assert {str(r[0]): (r[1], float(r[2])) for r in got} == want
