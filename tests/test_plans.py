@@ -32,10 +32,14 @@ def test_top_n_limits_each_group_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in text
 
 
-def test_global_rank_windows_per_bucket(spark, sf001):
+def test_global_rank_has_no_window_over_all_values(spark, sf001):
+    """Ranks are numbered within parts; only the table with one row per part is summed up in one task."""
     text = formatted(spend.global_spend_rank(spark, sf001))
-    window_lines = [line for line in text.splitlines() if "dense_rank" in line and "windowspecdefinition" in line]
-    assert window_lines and all("_bucket" in line for line in window_lines)
+    windows = [line for line in text.splitlines() if "windowspecdefinition" in line]
+    whole = [line for line in windows if "windowspecdefinition(_part" in line and "row_number" not in line]
+    ranked = [line for line in windows if "row_number" in line]
+    assert ranked and all("windowspecdefinition(_part" in line and "_value" in line for line in ranked)
+    assert len(ranked) + len(whole) == len(windows)
 
 
 def test_partition_round_trip_scans_one_partition(spark, sf001):
