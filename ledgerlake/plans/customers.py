@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import jsontext
-from ..functions.parse import is_blank, parse_date, state_code
+from ..functions.parse import parse_date, state_code
 from ..operators.quality import QualityGateFailed
 from ..operators.ranking import pick_per_key
 from ..session import work_dir
