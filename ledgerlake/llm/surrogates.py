@@ -2,7 +2,8 @@
 
 The same person, address or number gets the same surrogate everywhere, whatever its case or punctuation, and two
 different ones never share one. A surrogate follows from a secret key and the value, so reruns agree; values whose
-surrogates collide, with one another or with a value that really occurs, are drawn again until none do.
+surrogates collide, with one another or with a value that really occurs, are drawn again until none do. A short format
+may have too few values for that; those that occur in it are then exchanged among themselves.
 
 Names are found by the title before them, which stays and decides the gender of the surrogate. Each part of a name has
 a surrogate of its own, so that a person named in full is still the same one when only the last name follows later.
@@ -10,7 +11,7 @@ a surrogate of its own, so that a person named in full is still the same one whe
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.session import work_dir
@@ -71,6 +72,13 @@ NAMES = {
 # The card pattern refers back to its first separator, whose group is the first of the whole pattern as well.
 PATTERN = "|".join(KINDS.values())
 
+# Draws before a format counts as full. Names and addresses grow with every draw and never run out.
+MOST_TURNS = 12
+GROWING = ("email", *TITLES)
+
+# Mean number of values that are exchanged among themselves in a full format.
+EXCHANGED = 1000
+
 # Every mention needs one of these near it, so texts without them are not searched.
 SIGNS = r"[0-9@]|M[rsailmo]|Frau|Herr|Señor|госп|[A-Fa-f]{32}"
 
@@ -132,8 +140,35 @@ def _draw(kind: Column, value: Column, turn: Column, key: str) -> Column:
     return longer
 
 
+def _format(kind: Column, value: Column) -> Column:
+    """What a value and all surrogates that can be drawn for it have in common."""
+    kept = F.when(kind == "iban", F.substring(value, 1, 2)).when(kind == "phone", F.substring(value, 1, 1)).otherwise("")
+    return F.concat_ws("|", kept, F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[0-9]", "0"), "[a-z]", "a"), "[A-Z]", "A"))
+
+
+def _exchange_in_full_formats(checked: DataFrame, key: str) -> DataFrame:
+    """``kind``, ``value`` and ``surrogate``; in formats where draws still collide, each value gets the next one's place.
+
+    The order is a keyed one, in rings of bounded size, so no value keeps its own place and no two get the same.
+    """
+    if checked.where("again").isEmpty():
+        return checked.select("kind", "value", "surrogate")
+    rows = checked.withColumn("format", _format(F.col("kind"), F.col("value")))
+    full = rows.groupBy("kind", "format").agg(F.count(F.lit(1)).alias("n"), F.bool_or("again").alias("full")).where("full")
+    order = F.sha2(F.concat_ws("|", F.lit(key), "value"), 256)
+    inside = rows.join(full, ["kind", "format"]).withColumn("order", order)
+    inside = inside.withColumn("ring", F.pmod(F.xxhash64("order"), F.ceil(F.col("n") / EXCHANGED)))
+    ring = Window.partitionBy("kind", "format", "ring").orderBy("order")
+    following = F.coalesce(F.lead("value").over(ring), F.first("value").over(ring))
+    outside = rows.join(full, ["kind", "format"], "left_anti").select("kind", "value", "surrogate")
+    return outside.unionByName(inside.select("kind", "value", following.alias("surrogate")))
+
+
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """A surrogate for each distinct ``kind`` and ``value``, no two alike within a kind and none a value that occurs."""
+    """A surrogate for each distinct ``kind`` and ``value``, no two alike within a kind and none the value itself.
+
+    None is a value that occurs either, unless its format is so full that draws keep failing.
+    """
     spark = entities.sparkSession
     drawn = entities.select("kind", "value", F.lit(0).alias("turn"))
     while True:
@@ -146,9 +181,10 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         checked = checked.join(real.withColumnRenamed("surrogate", "_plain"), ["kind", "_plain"], "left")
         again = F.coalesce(F.col("keeper") != F.col("value"), F.lit(False)) | F.coalesce("real", F.lit(False))
         checked = materialize(checked.select("kind", "value", "turn", "surrogate", again.alias("again")), work_dir(spark, "surrogates"))
-        if checked.where("again").isEmpty():
-            return checked.select("kind", "value", "surrogate")
-        drawn = checked.select("kind", "value", (F.col("turn") + F.col("again").cast("int")).alias("turn"))
+        more = F.col("again") & (F.col("kind").isin(*GROWING) | (F.col("turn") < MOST_TURNS))
+        if checked.where(more).isEmpty():
+            return _exchange_in_full_formats(checked, key)
+        drawn = checked.select("kind", "value", (F.col("turn") + more.cast("int")).alias("turn"))
 
 
 def _dress(kind: Column, mention: Column, surrogate: Column) -> Column:
