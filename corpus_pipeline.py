@@ -37,8 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the mix as token files and return where each document lies in them."""
-    return tokenfiles.token_file_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Write the mix as token files, in the order in which it is stored, and return where each document lies in them."""
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return tokenfiles.token_file_digests(docs, tokenizer_file, tokenfiles.stored_order())
 
 
 STAGES = [

@@ -1,4 +1,4 @@
-"""Token files: documents as token ids in Huffman-coded binary blocks, in ascending order of ``doc_id``.
+"""Token files: documents as token ids in Huffman-coded binary blocks, in ascending order of ``doc_id`` or any other.
 
 A dataset has two Parquet folders. ``codebook`` holds the code length of every id, made from the counts of all
 documents. ``blocks`` holds rows that decode on their own: the coded bits of consecutive documents, each from a new
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import arrowtext as at
@@ -92,7 +92,7 @@ def _encoder(tokenizer_file: str, id_type: str) -> Callable[[pa.Array], list[byt
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, id_type: str, end_id: int = END_ID) -> DataFrame:
-    """``doc_id`` and ``ids``: the token ids of each whole text with ``end_id`` after them, packed as ``id_type``.
+    """``doc_id``, ``place`` and ``ids``: the token ids of each whole text with ``end_id`` after them, packed as ``id_type``.
 
     A null text is an empty one and has the end id alone. The tokenizer file must lie at the same path everywhere.
     """
@@ -102,10 +102,10 @@ def tokenize(docs: DataFrame, tokenizer_file: str, id_type: str, end_id: int = E
         encoder = _encoder(tokenizer_file, id_type)
         for batch in at.pieces(batches, "text", TOKENIZE_BYTES):
             ids = [x + end for x in encoder(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            columns = [batch.column("doc_id"), batch.column("place"), pa.array(ids, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "place", "ids"])
 
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    return rows.mapInArrow(encode, "doc_id bigint, ids binary")
+    return docs.select("doc_id", "place", "text").mapInArrow(encode, "doc_id bigint, place bigint, ids binary")
 
 
 def count_ids(tokens: DataFrame, id_type: str) -> DataFrame:
@@ -127,8 +127,14 @@ def count_ids(tokens: DataFrame, id_type: str) -> DataFrame:
     return tokens.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
-    """Write the documents' token ids to ``path`` in ascending order of ``doc_id`` (null first).
+def stored_order() -> Column:
+    """Where a row lies in a Parquet table that Spark wrote: by part file, then by row."""
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("bigint")
+    return F.shiftleft(F.coalesce(part, F.lit(0)), 40) + F.col("_metadata.row_index")
+
+
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID, order: Column | None = None) -> None:
+    """Write the documents' token ids to ``path`` in ascending order of ``order``, else of ``doc_id`` (null first).
 
     ``docs`` needs ``doc_id`` and ``text``. Repeated ids are kept as documents of their own, in any order. The ids are
     staged once, because the code needs the counts of all documents before the first one can be coded.
@@ -136,12 +142,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     spark = docs.sparkSession
     id_type = "<u2" if _tokenizer(tokenizer_file).get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else "<u4"
     staged = work_dir(spark, "token_ids")
-    tokenize(docs, tokenizer_file, id_type, end_id).write.option("compression", "zstd").parquet(staged)
-    tokens = spark.read.schema("doc_id bigint, ids binary").parquet(staged)
+    place = F.col("doc_id") if order is None else order
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", place.cast("bigint").alias("place"))
+    tokenize(rows, tokenizer_file, id_type, end_id).write.option("compression", "zstd").parquet(staged)
+    tokens = spark.read.schema("doc_id bigint, place bigint, ids binary").parquet(staged)
     counts = count_ids(tokens, id_type).toPandas()  # at most one row for each id of the vocabulary
     book = Codebook(counts["id"].to_numpy(np.int64), code_lengths(counts["n"].to_numpy(np.int64)))
-    rows = [(int(i), int(n)) for i, n in zip(book.ids, book.lengths)]
-    spark.createDataFrame(rows, "id bigint, bits int").coalesce(1).write.parquet(f"{path}/codebook")
+    lengths = [(int(i), int(n)) for i, n in zip(book.ids, book.lengths)]
+    spark.createDataFrame(lengths, "id bigint, bits int").coalesce(1).write.parquet(f"{path}/codebook")
     shared = spark.sparkContext.broadcast(book)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,16 +158,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             data, bounds = at.text_bytes(batch.column("ids"))
             bounds = bounds // np.dtype(id_type).itemsize
             bodies, spans = pack(data.view(id_type), bounds, encoder)
-            columns = [batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(spans, pa.binary()), pa.array(bodies, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "spans", "body"])
+            columns = [batch.column("place"), batch.column("doc_id"), pa.array(np.diff(bounds))]
+            columns += [pa.array(spans, pa.binary()), pa.array(bodies, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["place", "doc_id", "n", "spans", "body"])
 
-    coded = tokens.mapInArrow(code, "doc_id bigint, n bigint, spans binary, body binary")
-    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    coded = tokens.mapInArrow(code, "place bigint, doc_id bigint, n bigint, spans binary, body binary")
+    ordered = coded.repartitionByRange("place").sortWithinPartitions("place").drop("place")
     ordered.mapInArrow(_blocks, BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the coded documents of one range of ids together as blocks of about BLOCK_BYTES."""
+    """Put the coded documents of one range of places together as blocks of about BLOCK_BYTES."""
     shard, first = TaskContext.get().partitionId(), 0
     schema = pa.schema(
         [("shard", pa.int32()), ("first_token", pa.int64()), ("n_tokens", pa.int64())]
@@ -204,10 +213,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return rows.mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
-def token_file_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def token_file_digests(docs: DataFrame, tokenizer_file: str, order: Column | None = None) -> DataFrame:
     """Write token files of ``docs`` to the shared work folder and return the place and checksum of every document."""
     path = work_dir(docs.sparkSession, "token_files")
-    write_token_files(docs, path, tokenizer_file)
+    write_token_files(docs, path, tokenizer_file, order=order)
     read = read_token_files(docs.sparkSession, path)
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

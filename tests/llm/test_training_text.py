@@ -133,6 +133,15 @@ def test_token_files_hold_the_tokenizer_s_ids(spark, docs, empty, tokenizers_dir
     assert tokenfiles.token_file_digests(empty, path).count() == 0
 
 
+def test_token_files_keep_the_order_of_a_stored_mix(spark, tokenizers_dir, tmp_path):
+    ids = [7, 3, 9, 3, 1, 12, 5]
+    mix = spark.createDataFrame([(i, f"text number {i}") for i in ids], "doc_id bigint, text string").coalesce(1)
+    mix.write.parquet(str(tmp_path / "mix"))
+    path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
+    placed = tokenfiles.token_file_digests(spark.read.parquet(str(tmp_path / "mix")), path, tokenfiles.stored_order())
+    assert [r.doc_id for r in placed.orderBy("start").collect()] == ids
+
+
 def test_token_counts_follow_edits(docs, empty, tokenizers_dir):
     ranks = os.path.join(tokenizers_dir, "byte_bpe_50k.tiktoken")
     count = lambda t: len(tokencounts._encoding(ranks).encode_ordinary(t or ""))
@@ -218,6 +227,18 @@ def test_similar_sets_share_a_signature_that_neither_can_spare():
             assert len(common) > spare.max(), (size, gone, added)
 
 
+def test_short_sets_with_one_more_element_share_a_signature():
+    draw = np.random.default_rng(7)
+    for size in (4, 5, 6, 7, 8):
+        pool = draw.integers(0, 1 << 64, (200_000, size + 1), dtype=np.uint64, endpoint=False)
+        keys = []
+        for sets in (np.sort(pool[:, :size]), np.sort(pool)):
+            found, owner = jaccard.signatures(sets.ravel(), np.arange(len(sets) + 1) * sets.shape[1])
+            keys.append((found ^ jaccard.at.mix(owner.astype(np.uint64)), owner))
+        shared = np.isin(keys[0][0], keys[1][0])
+        assert len(np.unique(keys[0][1][shared])) == len(pool), size
+
+
 def test_fingerprints_tell_where_texts_differ(spark):
     rows = spark.createDataFrame([("One.\n\nTwo. Three.", "One.\n\nTwo. Four."), (None, ""), ("a\n\n\nb", "a\n\nb")], "a string, b string")
     a, b = merkle.sections(F.col("a")), merkle.sections(F.col("b"))
@@ -239,6 +260,16 @@ def test_surrogates_are_consistent_and_distinct(spark, empty):
     assert surrogates.replace_personal_data(empty, "k").count() == 0
 
 
+def test_surrogates_of_a_full_format_are_exchanged(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "MOST_TURNS", 2)
+    # Invented version numbers: nearly all that have four digits from 1 to 9, more than can find an unused one.
+    values = [f"{a}.{b}.{c}.{d}" for a in range(1, 10) for b in range(1, 10) for c in range(1, 10) for d in range(1, 9)]
+    rows = spark.createDataFrame([("ip", v) for v in [*values, "10.20.30.40"]], "kind string, value string")
+    got = {r["value"]: r.surrogate for r in surrogates.assign_surrogates(rows, "k").collect()}
+    assert len(got) == len(values) + 1 == len(set(got.values())) and all(v != s for v, s in got.items())
+    assert got["10.20.30.40"] not in got
+
+
 def test_surrogates_of_names_keep_title_and_gender(spark):
     # Invented people.
     texts = ["Ms Ingrid met Mr Andrea.", "Mr John Smith's car", "Mr. McDonald, Mrs O'Brien-Lee and Frau J. von Berg came", "Then Mr Smith left.", "госпожа Анна Петрова", "Madame d'Arc sah Herrn Meyer den Brief lesen"]
