@@ -1,14 +1,16 @@
 """Exact Jaccard self-join of documents on word shingles, with partition signatures.
 
-Two sets that are alike enough differ in few elements. If the feature domain is cut into more parts than that, they
-agree on some part as a whole. So each set is described by one signature per part that it has elements in, and sets
-of about equal size that are alike enough share a signature. How many parts there are follows from the size band.
+Two sets that are alike enough differ in few elements. If the feature domain is cut into more than half as many groups
+of parts, they differ in one element at most within some group, and so agree on all its parts but one. Each set is
+described by one signature for every such choice of parts, and sets of about equal size that are alike enough share a
+signature. How many groups there are follows from the size band.
 
 Equal sets are one node from the start. The nodes that share a signature are first compared with one leader among
 them, which joins groups of copies by few comparisons; then the pairs that lie in different components still are
 compared. Signatures choose their leaders in several orders: near copies share many signatures, so each of them meets
 several leaders, and few are left for the second step. Similar sets share more signatures than one, so that step leaves
 out each set's most frequent ones, as many as it can spare; a passage that many texts share then pairs few of them.
+Signatures that the very same nodes share count as one from then on, so two sets meet once and not for each of them.
 Differences of parity sketches never exceed those of the sets and rule out most chance pairs before the sets
 themselves are compared.
 """
@@ -32,10 +34,12 @@ SHINGLE_WORDS = 5
 # Linked from 80 % on: the sets then differ in at most a ninth of the sum of their sizes.
 SIMILAR_PERCENT = 80
 
-# Mean elements in a part for the largest sets of a band. With more, sets might fill too few parts to be sure of a
-# common one; the extra parts make up for the chance in small sets (a miss is then as unlikely as a hash collision).
-PART_ELEMENTS = 4.2
-EXTRA_PARTS = 16
+# The domain is cut into groups of parts. A signature covers all parts of a group but one, so a group may differ in one
+# element and still give a common signature. Similar sets differ in at most two ninths of the size of the larger one:
+# with fewer than nine elements for each group of the largest sets in a band, some group differs in one at most.
+GROUP_PARTS = 3
+GROUP_ELEMENTS = 8
+EXTRA_GROUPS = 3
 # Smaller sets are similar only if they are equal.
 SMALLEST = 4
 
@@ -118,8 +122,8 @@ def describe(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     return rows.mapInArrow(each, "doc_id bigint, n_shingles bigint, spare bigint, node bigint, " + ", ".join(f"{q} bigint" for q in _SKETCH))
 
 
-def _filled_parts(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each band: the elements by set and part, where a part begins, and the part, set and band of each beginning.
+def _bands(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each band: its sets, their band, where the parts of each begin, and content and filling of all parts by group.
 
     A band holds the sizes from over half a power of two up to it. Sets that may have a similar one in the next band
     are also described for that band.
@@ -130,46 +134,72 @@ def _filled_parts(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.n
         chosen = np.flatnonzero((sizes >= SMALLEST) & ((up == 0) | (sizes * 100 > SIMILAR_PERCENT << band)))
         if len(chosen) == 0:
             continue
-        row = np.repeat(chosen, sizes[chosen])
-        inside = np.arange(len(row)) - np.repeat(np.cumsum(sizes[chosen]) - sizes[chosen], sizes[chosen])
-        elements = hashes[bounds[row] + inside]
-        parts = np.ceil((1 << (band + up)) / PART_ELEMENTS).astype(np.uint64) + np.uint64(EXTRA_PARTS)
-        part = ((elements >> np.uint64(32)) * parts[row]) >> np.uint64(32)
-        heads = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (row[1:] != row[:-1])]))
-        yield elements, heads, part[heads], row[heads], band[row[heads]] + up
+        parts = GROUP_PARTS * ((1 << (band[chosen] + up)) // GROUP_ELEMENTS + EXTRA_GROUPS)
+        begins = np.concatenate([[0], np.cumsum(parts)])
+        of_set = np.repeat(np.arange(len(chosen)), sizes[chosen])
+        inside = np.arange(len(of_set)) - np.repeat(np.cumsum(sizes[chosen]) - sizes[chosen], sizes[chosen])
+        elements = hashes[bounds[chosen][of_set] + inside]
+        part = begins[of_set] + (((elements >> np.uint64(32)) * parts[of_set].astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
+        heads = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        content, filled = np.zeros(begins[-1], dtype=np.uint64), np.zeros(begins[-1], dtype=bool)
+        content[part[heads]] = np.add.reduceat(at.mix(elements ^ np.uint64(0x5BD1E995)), heads)
+        filled[part[heads]] = True
+        yield chosen, band[chosen] + up, begins, content.reshape(-1, GROUP_PARTS), filled.reshape(-1, GROUP_PARTS)
+
+
+def _surely_shared(sizes: np.ndarray, band: np.ndarray, begins: np.ndarray, filled: np.ndarray) -> np.ndarray:
+    """How many signatures each set has at least in common with any similar set of the band.
+
+    Sets of n and m elements that are similar differ in at most a ninth of n + m. A differing element spoils all
+    signatures of its group but that without its part; a second one in another part of the group spoils that as well.
+    """
+    largest = np.minimum(sizes * 100 // SIMILAR_PERCENT, 1 << band)
+    differ = (sizes + largest) * (100 - SIMILAR_PERCENT) // (100 + SIMILAR_PERCENT)
+    parts = filled.sum(axis=1)
+    several, one = (np.add.reduceat(x.astype(np.int64), begins[:-1] // GROUP_PARTS) for x in (parts > 1, parts == 1))
+    first = np.minimum(differ, several + one)
+    return GROUP_PARTS * several + (GROUP_PARTS - 1) * (one - first) - np.minimum(differ - first, several)
 
 
 def spare_signatures(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many signatures each set can do without and still share one with every similar set.
 
-    Sets of n and m elements that are similar differ in at most a ninth of n + m, and each such element spoils one part.
-    All other signatures are shared. If both sets leave out their most frequent ones, one fewer than they surely share,
-    the rarest that they share stays in both.
+    If both sets leave out their most frequent ones, one fewer than they surely share, the rarest that they share stays
+    in both.
     """
     sizes = np.diff(bounds)
     spare = np.full(len(sizes), np.iinfo(np.int64).max)
-    for _, _, _, row, band in _filled_parts(hashes, bounds):
-        sets, first, filled = np.unique(row, return_index=True, return_counts=True)
-        largest = np.minimum(sizes[sets] * 100 // SIMILAR_PERCENT, 1 << band[first])
-        differ = (sizes[sets] + largest) * (100 - SIMILAR_PERCENT) // (100 + SIMILAR_PERCENT)
-        spare[sets] = np.minimum(spare[sets], filled - differ - 1)
+    for sets, band, begins, _, filled in _bands(hashes, bounds):
+        spare[sets] = np.minimum(spare[sets], _surely_shared(sizes[sets], band, begins, filled) - 1)
     return np.where(sizes >= SMALLEST, np.maximum(spare, 0), 0)
 
 
 def signatures(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of the sets, one for each part that has elements, and the set that each belongs to."""
+    """Signatures of the sets, one for each choice of all parts of a group but one, and the set that each belongs to.
+
+    Choices without elements are left out, since most sets would share them. Only the few sets that are not sure to
+    share another one have those too: there are more groups than two sets can differ in twice, so two such sets agree on
+    some choice, be it an empty one.
+    """
+    sizes = np.diff(bounds)
     found, owners = [], []
-    for elements, heads, part, row, band in _filled_parts(hashes, bounds):
-        content = np.add.reduceat(at.mix(elements ^ np.uint64(0x5BD1E995)), heads)
-        found.append(at.mix(content + at.mix(part * np.uint64(64) + band.astype(np.uint64))))
-        owners.append(row)
+    for sets, band, begins, content, filled in _bands(hashes, bounds):
+        parts = np.diff(begins)
+        of_set = np.repeat(np.arange(len(sets)), parts)
+        left = (content.sum(axis=1, keepdims=True) - content).ravel()
+        some = (filled.sum(axis=1, keepdims=True) - filled).ravel() > 0
+        keep = np.flatnonzero(some | (_surely_shared(sizes[sets], band, begins, filled) < 1)[of_set])
+        of_set = of_set[keep]
+        choice = (keep - begins[of_set]) * 64 + band[of_set]
+        found.append(at.mix(left[keep] + at.mix(choice.astype(np.uint64))))
+        owners.append(sets[of_set])
     if not found:
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
     return np.concatenate(found), np.concatenate(owners)
 
 
 def shared_signatures(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """Nodes that share a signature: ``signature``, ``node`` and ``leader``, one node of the group.
+    """Nodes that share a signature: ``shared``, which names the set of these nodes, ``node`` and ``leader``, one of them.
 
     Signatures are cut to 48 bits within their hash range; a chance match is ruled out later, when sets are compared.
 
@@ -216,7 +246,7 @@ def shared_signatures(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
 
     rows = docs.select("text").mapInArrow(send, "bucket int, signatures binary, nodes binary")
     return rows.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(
-        group, "signature bigint, node bigint, leader bigint"
+        group, "shared bigint, node bigint, leader bigint"
     )
 
 
@@ -238,7 +268,9 @@ def _groups(held: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
     heads = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])) if len(found) else np.zeros(0, int)
     sizes = np.diff(np.append(heads, len(found)))
     keep, leader = np.repeat(sizes > 1, sizes), np.repeat(nodes[heads], sizes)
-    return pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (found, nodes, leader)], names=["signature", "node", "leader"])
+    # Should two sets of nodes get the same name, they count as one larger set, and no pair is lost.
+    shared = np.repeat(_nodes(nodes.view(np.uint64), np.append(heads, len(found))), sizes)
+    return pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (shared, nodes, leader)], names=["shared", "node", "leader"])
 
 
 def _may_link(a: str, b: str, sketch: tuple[str, ...] = _PARITY) -> Column:
@@ -357,7 +389,7 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     nodes = materialize(nodes, work_dir(spark, "nodes"))
     groups = materialize(shared_signatures(docs, width), work_dir(spark, "signatures"))
 
-    facts = nodes.select("node", "n_shingles", "spare", *_folded(_SKETCH))
+    facts = nodes.select("node", "n_shingles", *_folded(_SKETCH))
     spokes = groups.where("node <> leader").select("leader", "node").distinct().alias("s")
     spokes = spokes.join(facts.alias("x"), F.col("s.leader") == F.col("x.node")).join(facts.alias("y"), F.col("s.node") == F.col("y.node"))
     spokes = spokes.where(_may_link("x", "y")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
@@ -365,13 +397,16 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     found = connected_components(links)
 
     part = F.coalesce("component", "node").alias("part")
-    placed = groups.join(found, "node", "left").select("signature", "node", part)
-    open_ = placed.groupBy("signature").agg(F.min("part").alias("lo"), F.max("part").alias("hi"), F.count(F.lit(1)).alias("nodes"))
-    placed = placed.join(open_.where("lo < hi").select("signature", "nodes"), "signature").join(facts, "node")
-    frequent_first = Window.partitionBy("node").orderBy(F.desc("nodes"), "signature")
-    placed = placed.withColumn("place", F.row_number().over(frequent_first)).where("place > spare").drop("place", "nodes", "spare")
-    apart = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.part") != F.col("y.part"))
-    rest = placed.alias("x").join(placed.alias("y"), apart & _may_link("x", "y"))
+    members_of = groups.groupBy("shared", "node").agg(F.count(F.lit(1)).alias("times"))
+    placed = members_of.join(found, "node", "left").select("shared", "node", "times", part)
+    open_ = placed.groupBy("shared").agg(F.min("part").alias("lo"), F.max("part").alias("hi"), F.count(F.lit(1)).alias("nodes"))
+    placed = placed.join(open_.where("lo < hi").select("shared", "nodes"), "shared")
+    # The whole sketch tells sets apart that are almost alike enough, which share many signatures.
+    placed = placed.join(nodes.select("node", "n_shingles", "spare", *_SKETCH), "node")
+    frequent_first = Window.partitionBy("node").orderBy(F.desc("nodes"), "shared").rowsBetween(Window.unboundedPreceding, 0)
+    placed = placed.withColumn("place", F.sum("times").over(frequent_first)).where("place > spare").drop("place", "nodes", "times", "spare")
+    apart = (F.col("x.shared") == F.col("y.shared")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.part") != F.col("y.part"))
+    rest = placed.alias("x").join(placed.alias("y"), apart & _may_link("x", "y", _SKETCH))
     rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     more = verified_links(rest, nodes, docs, width)
     if not more.isEmpty():
