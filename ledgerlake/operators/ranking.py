@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+from ..sources.sinks import materialize
+
 
 def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -107,6 +110,25 @@ def dense_rank_desc(df: DataFrame, measure: str, name: str = "dense_rank", bucke
     return df.join(ranks, F.col(measure) == value, "left").drop("_value")
 
 
+def count_below(df: DataFrame, measure: str, name: str) -> DataFrame:
+    """``df`` with the number of its rows that have a smaller ``measure``, without a window over all rows.
+
+    Rows are counted per value, the values are range-partitioned, and a table with one row per partition adds the rows
+    before it. ``measure`` must not be null. ``df`` is read twice, so it should be a stored table.
+    """
+    buckets = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    values = df.groupBy(F.col(measure).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    values = values.repartitionByRange(buckets, "_value").withColumn("_part", F.spark_partition_id())
+    values = materialize(values, work_dir(df.sparkSession, "value_counts"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = values.groupBy("_part").agg(F.sum("_n").alias("_n"))
+    offsets = offsets.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy("_value").rowsBetween(Window.unboundedPreceding, -1)
+    below = values.withColumn("_local", F.coalesce(F.sum("_n").over(within), F.lit(0))).join(F.broadcast(offsets), "_part")
+    below = below.select("_value", (F.col("_local") + F.col("_offset")).alias(name))
+    return df.join(below, F.col(measure) == F.col("_value")).drop("_value")
+
+
 def sample_rows(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """A repeatable pseudo-random set of at most ``n`` rows: the ``n`` smallest hashes of (seed, key).
 

@@ -10,7 +10,7 @@ import pytest
 
 from .compare import assert_same
 
-MODULES = ["ledger", "spend", "filters", "checks", "semistructured", "skew", "layers", "increments", "streams", "customers", "arrivals", "trends", "audits"]
+MODULES = ["ledger", "spend", "filters", "checks", "semistructured", "skew", "layers", "increments", "streams", "customers", "arrivals", "trends", "audits", "segments"]
 HEAVY = {"layers", "increments", "streams"}
 
 
