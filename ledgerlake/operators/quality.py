@@ -11,6 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+from ..sources.sinks import materialize
+from .joins import broadcast_if_small
+
 Rule = tuple[str, Column]
 
 
@@ -67,6 +71,24 @@ def mark_known_keys(
     return joined.select(*child.columns, marker)
 
 
+def mark_known_keys_of_stored(
+    child: DataFrame, parent_keys: DataFrame, keys: Sequence[str], marker: str = "_known"
+) -> DataFrame:
+    """As :func:`mark_known_keys`, without a shuffle of the rows of ``child``, which is read twice and should be stored.
+
+    The distinct child keys that no parent has are found and stored first. They are mostly few and then go to every
+    task; more of them are joined by key.
+    """
+    parents = parent_keys.select(*keys).distinct()
+    unknown = child.select(*keys).dropna(subset=list(keys)).distinct().join(parents, list(keys), "left_anti")
+    unknown = materialize(unknown, work_dir(child.sparkSession, "unknown_keys")).withColumn(marker, F.lit(False))
+    joined = child.join(broadcast_if_small(unknown), list(keys), "left")
+    known = F.coalesce(F.col(marker), F.lit(True))
+    for k in keys:
+        known = known & F.col(k).isNotNull()
+    return joined.withColumn(marker, known).select(*child.columns, marker)
+
+
 def split_foreign_key(
     child: DataFrame, parent_keys: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -98,7 +120,6 @@ def split_allow_list(
 
     The allow-list is a bounded lookup, reduced to distinct match keys and broadcast. A null value is never allowed.
     """
-    from .joins import broadcast_if_small
     from ..functions.parse import match_key
 
     keys = (

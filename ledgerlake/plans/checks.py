@@ -32,7 +32,8 @@ def txn_quality_split(spark: SparkSession, base: str) -> DataFrame:
     The tagged rows are written once, partitioned into ``outcome=clean`` and ``outcome=quarantine``; the
     returned DataFrame is both read back, so clean plus quarantined always equals the input.
     """
-    tagged = tagged_txns(Tables(spark, base))
+    t = Tables(spark, base)
+    tagged = tag_txns(t.txn_feed, t.known_customers, stored=True)
     out = work_dir(spark, "txn_quality_split")
     outcome = F.when(F.col("quarantine_reason").isNull(), "clean").otherwise("quarantine")
     tagged = tagged.withColumn("outcome", outcome)

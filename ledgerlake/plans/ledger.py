@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parse import is_blank, parse_amount, parse_date, parse_timestamp, state_code
-from ..operators.quality import Rule, failed, reason_of
+from ..operators.quality import Rule, failed, mark_known_keys, mark_known_keys_of_stored, reason_of
 from ..operators.ranking import pick_per_key
 from ..sources.tables import read_table
 
@@ -128,11 +128,13 @@ def passes_row_rules() -> Column:
     return verdict
 
 
-def tag_txns(feed: DataFrame, known: DataFrame, keep_typed: bool = False) -> DataFrame:
-    """Every raw row with ``quarantine_reason``: the first failing rule, then ``bad_fk``, else null."""
-    from ..operators.quality import mark_known_keys
+def tag_txns(feed: DataFrame, known: DataFrame, keep_typed: bool = False, stored: bool = False) -> DataFrame:
+    """Every raw row with ``quarantine_reason``: the first failing rule, then ``bad_fk``, else null.
 
-    typed = mark_known_keys(typed_txns(feed), known, ["customer_id"], "_known")
+    A ``stored`` feed is read twice, which saves the shuffle of its rows by customer.
+    """
+    mark = mark_known_keys_of_stored if stored else mark_known_keys
+    typed = typed_txns(mark(feed, known, ["customer_id"], "_known"))
     rules = txn_rules() + [("bad_fk", ~F.col("_known"))]
     tagged = typed.withColumn("quarantine_reason", reason_of(rules)).drop("_known")
     if keep_typed:
@@ -212,7 +214,7 @@ def write_ledger(feed: DataFrame, known: DataFrame, out: str) -> DataFrame:
     from ..sources.sinks import write_overwrite
 
     spark = feed.sparkSession
-    tagged = tag_txns(feed, known, keep_typed=True)
+    tagged = tag_txns(feed, known, keep_typed=True, stored=True)
     outcome = F.when(F.col("quarantine_reason").isNull(), "clean").otherwise("quarantine")
     tagged = tagged.withColumn("outcome", outcome)
     write_overwrite(tagged, f"{out}/tagged", ["outcome"])

@@ -6,13 +6,17 @@ Jobs that update a table write a new version next to the old one and then switch
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Partitions that a write task keeps open at a time; rows of further ones are sorted first.
+OPEN_FILES = 4
+
 
 def cluster_for_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Range-partition rows by the partition columns plus a row hash before a partitioned write.
@@ -33,7 +37,20 @@ def write_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    with _open_files(df.sparkSession, 0 if cluster else OPEN_FILES):
+        w.parquet(path)
+
+
+@contextmanager
+def _open_files(spark: SparkSession, files: int) -> Iterator[None]:
+    """Let write tasks keep up to ``files`` partitions open, so that they need not sort all their rows by partition first."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, files)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def write_append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

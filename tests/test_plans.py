@@ -1,7 +1,7 @@
 """Physical plans: pruning, pushdown, broadcast of bounded lookups, per-group limits, no Python evaluation."""
 
 from ledgerlake.plans import filters, layers, spend
-from ledgerlake.plans.ledger import Tables
+from ledgerlake.plans.ledger import Tables, tag_txns
 
 
 def formatted(df) -> str:
@@ -47,6 +47,12 @@ def test_partition_round_trip_scans_one_partition(spark, sf001):
     assert "PartitionFilters: [isnotnull(state" in text and "(state#" in text and "= CA)" in text
 
 
+def test_stored_rows_are_tagged_without_a_shuffle(spark, sf001):
+    t = Tables(spark, sf001)
+    text = formatted(tag_txns(t.txn_feed, t.known_customers, stored=True))
+    assert "BroadcastHashJoin" in text and "hashpartitioning" not in text and "SortMergeJoin" not in text
+
+
 def test_typed_literal_filter_reaches_the_scan(spark, sf001):
     text = formatted(filters.customers_signed_up_since(spark, sf001))
     assert "EvalPython" not in text
