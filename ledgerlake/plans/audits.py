@@ -9,7 +9,7 @@ from ..operators.incremental import DEFAULT_MARK
 from ..session import work_dir
 from ..sources.sinks import materialize
 from .increments import MARKED_CANDIDATES_SQL
-from .ledger import LAYERS_SQL, LEDGER_VERSION_ORDER, RAW_TXN_COLUMNS, Tables, tag_txns
+from .ledger import LAYERS_SQL, LEDGER_VERSION_ORDER, RAW_TXN_COLUMNS, Tables, tag_txns, typed_txns
 
 FATES = ["rows_copy", "rows_quarantined", "rows_superseded", "rows_current"]
 
@@ -21,8 +21,9 @@ def row_fates(feed: DataFrame, known: DataFrame) -> DataFrame:
     transaction that tie in every column of the ledger are told apart by their file. The landed rows are also counted
     directly from the feed; the job fails if the fates of a date don't add up to them.
     """
-    distinct = feed.groupBy(*RAW_TXN_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    tagged = tag_txns(distinct, known, keep_typed=True).select(
+    tagged = tag_txns(feed, known, stored=True)
+    distinct = tagged.groupBy(*RAW_TXN_COLUMNS, "quarantine_reason").agg(F.count(F.lit(1)).alias("n"))
+    tagged = typed_txns(distinct).select(
         "txn_id", "customer_id", F.col("txn_ts_ts").alias("txn_ts"), F.col("amount_dec").alias("amount"), "merchant",
         "txn_type", "ingest_ts", "src_file", "n", F.col("quarantine_reason").isNull().alias("good"),
     )
