@@ -39,8 +39,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import is_blank, wall_clock
 from ..operators.incremental import DEFAULT_MARK, merge_counted_totals
-from ..operators.quality import failed, mark_known_keys, reason_of
-from ..operators.ranking import pick_per_key
+from ..operators.quality import failed, mark_known_keys_of_stored, reason_of
 from ..session import work_dir
 from ..sources import layout
 from ..sources.dated import DatedVersions
@@ -134,39 +133,61 @@ def silver_store(spark: SparkSession, state: IncrementState) -> DatedVersions:
     return DatedVersions(spark, f"{state.root}/silver", SILVER_DDL, "txn_date", SILVER_PARTITION)
 
 
-def upsert_dated(store: DatedVersions, current: dict, good: DataFrame, version: str, stage: str) -> tuple[DataFrame, DataFrame]:
+def upsert_dated(store: DatedVersions, current: dict, good: DataFrame, version: str, stage: str) -> DataFrame:
     """Upsert good rows into a date-partitioned Silver, rewriting only the touched dates, as ``version``.
 
     The dates that hold stored versions of the incoming keys are found by a two-column scan (txn_id, txn_date)
-    semi-joined with the incoming keys; only those dates are read in full. Entering rows and the stored rows
-    they replace are staged under ``stage`` and returned; the touched dates are the dates of both.
+    semi-joined with the incoming keys; only those dates are read in full. What moves (see :func:`version_moves`) is
+    staged under ``stage`` and returned; the touched dates are those of the rows that enter or leave.
     """
-    spark = good.sparkSession
-    winners = pick_per_key(good.select(*LEDGER_COLUMNS), ["txn_id"], LEDGER_VERSION_ORDER,
-                           columns=[c for c in LEDGER_COLUMNS if c != "txn_id"]).select(*LEDGER_COLUMNS)
-    keys = winners.select("txn_id")
+    keys = good.select("txn_id")
     old_dates = [r[0] for r in store.read(current).select("txn_id", "txn_date").join(keys, "txn_id", "left_semi")
                  .select(store.partition_of("txn_date")).distinct().collect()]
     stored = store.read(current, old_dates).join(keys, "txn_id", "left_semi")
-    _, entered, replaced = apply_changes(stored, winners)
-    # One write for both sides; the two branches share their shuffles (exchange reuse).
-    sides = entered.withColumn("side", F.lit("entered")).unionByName(replaced.withColumn("side", F.lit("replaced")))
-    write_overwrite(sides, stage, ["side"])
-    entered = read_or_empty(spark, f"{stage}/side=entered", SILVER_DDL)
-    replaced = read_or_empty(spark, f"{stage}/side=replaced", SILVER_DDL)
+    moves = version_moves(stored, good)
+    write_overwrite(moves, stage, ["side"])
+    moves = good.sparkSession.read.schema(moves.schema).parquet(stage)
+    entered, replaced = rows_moved(moves, "entered"), rows_moved(moves, "replaced")
     touched = [r[0] for r in entered.select(store.partition_of("txn_date")).union(replaced.select(store.partition_of("txn_date")))
                .distinct().collect()]
-    rows = store.read(current, touched).join(entered.select("txn_id"), "txn_id", "left_anti").unionByName(entered)
+    rows = store.read(current, touched).join(replaced.select("txn_id"), "txn_id", "left_anti").unionByName(entered)
     store.write(version, rows, touched)
-    return entered, replaced
+    return moves
 
 
 def _count_if(c: Column) -> Column:
     return F.count_if(F.coalesce(c, F.lit(False))).cast("bigint")
 
 
-def _version_struct(prefix: str = "") -> Column:
-    return F.struct(*[F.col(prefix + c).alias(c) for c in LEDGER_VERSION_ORDER])
+def version_moves(stored: DataFrame, good: DataFrame) -> DataFrame:
+    """What the good rows change in the stored ones, when batches (``ingest_date``, if there is one) are applied in order.
+
+    A version replaces the one before it only when it is greater. ``side`` is ``entered`` for the version that a
+    transaction ends with, ``passed`` for one that a later batch replaces and ``replaced`` for a stored row that leaves;
+    ``was`` is the version that an entering one replaces. One shuffle by ``txn_id`` serves all of it: the best row of a
+    batch comes first there, so the others of that batch are never greater than all rows before them.
+    """
+    date = F.lit(None).cast("date")
+    version = F.struct(*LEDGER_VERSION_ORDER, "txn_date").alias("new")
+    batch = F.col("ingest_date") if "ingest_date" in good.columns else date
+    rows = good.select("txn_id", batch.alias("ingest_date"), F.lit(True).alias("incoming"), version).unionByName(
+        stored.select("txn_id", date.alias("ingest_date"), F.lit(False).alias("incoming"), version)
+    )
+    each = Window.partitionBy("txn_id")
+    in_order = each.orderBy("incoming", "ingest_date", F.desc("new")).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("was", F.max("new").over(in_order)).withColumn("last", F.max("new").over(each))
+    overtaken = F.col("last") > F.col("new")
+    won = F.col("incoming") & (F.col("was").isNull() | (F.col("new") > F.col("was")))
+    side = F.when(won, F.when(overtaken, "passed").otherwise("entered")).when(~F.col("incoming") & overtaken, "replaced")
+    was = F.when(F.col("incoming"), F.struct("was.txn_date", "was.customer_id", "was.amount"))
+    was = F.when(F.col("was").isNotNull(), was).alias("was")
+    moved = rows.withColumn("side", side).where(F.col("side").isNotNull())
+    return moved.select("txn_id", *[F.col(f"new.{c}").alias(c) for c in LEDGER_COLUMNS[1:]], "ingest_date", was, "side")
+
+
+def rows_moved(moves: DataFrame, side: str) -> DataFrame:
+    """The ledger rows on one side of :func:`version_moves`."""
+    return moves.where(F.col("side") == side).select(*LEDGER_COLUMNS)
 
 
 def apply_changes(silver: DataFrame, good: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -175,35 +196,19 @@ def apply_changes(silver: DataFrame, good: DataFrame) -> tuple[DataFrame, DataFr
     Returns the new Silver, the rows that entered it, and the stored rows they replaced. Re-applying rows
     already in Silver enters nothing and replaces nothing.
     """
-    winners = pick_per_key(good.select(*LEDGER_COLUMNS), ["txn_id"], LEDGER_VERSION_ORDER,
-                           columns=[c for c in LEDGER_COLUMNS if c != "txn_id"]).select(*LEDGER_COLUMNS)
-    stored = silver.select(*[F.col(c).alias("_s_" + c) for c in LEDGER_COLUMNS])
-    j = winners.join(stored, winners["txn_id"] == stored["_s_txn_id"], "left")
-    newer = F.col("_s_txn_id").isNull() | (_version_struct() > _version_struct("_s_"))
-    j = j.where(newer)
-    entered = j.select(*LEDGER_COLUMNS)
-    replaced = j.where(F.col("_s_txn_id").isNotNull()).select(*[F.col("_s_" + c).alias(c) for c in LEDGER_COLUMNS])
-    kept = silver.join(entered.select("txn_id"), "txn_id", "left_anti")
+    moves = version_moves(silver, good.select(*LEDGER_COLUMNS))
+    entered, replaced = rows_moved(moves, "entered"), rows_moved(moves, "replaced")
+    kept = silver.join(replaced.select("txn_id"), "txn_id", "left_anti")
     return kept.unionByName(entered), entered, replaced
 
 
-def batch_changes(good: DataFrame, entered: DataFrame, replaced: DataFrame) -> DataFrame:
-    """What each batch adds to Silver (``sign`` 1) and takes from it (-1), for batches applied in one commit.
-
-    ``good`` holds the good rows with their ``ingest_date``. The best version of each batch is set against the greatest
-    one before it, which is that of the stored row or of an earlier batch. Only transactions that end with another
-    version than they had need a look; for the others no version was greater.
-    """
-    cols = [c for c in LEDGER_COLUMNS if c != "txn_id"]
-    moved = good.join(entered.select("txn_id"), "txn_id", "left_semi")
-    best = pick_per_key(moved, ["txn_id", "ingest_date"], LEDGER_VERSION_ORDER, columns=cols)
-    stored = replaced.withColumn("ingest_date", F.lit(None).cast("date"))
-    version = F.struct(*LEDGER_VERSION_ORDER, "txn_date")
-    earlier = Window.partitionBy("txn_id").orderBy(F.col("ingest_date").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    versions = best.unionByName(stored).select("ingest_date", version.alias("new"), F.max(version).over(earlier).alias("old"))
-    won = versions.where(F.col("ingest_date").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old"))))
-    signed = lambda sign, v: F.struct(F.lit(sign).cast("bigint").alias("sign"), F.col(v).alias("row"))
-    sides = won.select("ingest_date", F.explode(F.array(signed(1, "new"), signed(-1, "old"))).alias("c"))
+def batch_changes(moves: DataFrame) -> DataFrame:
+    """What each batch adds to Silver (``sign`` 1) and takes from it (-1), for batches applied in one commit."""
+    signed = lambda sign, row: F.struct(F.lit(sign).cast("bigint").alias("sign"), row.alias("row"))
+    new = F.struct("txn_date", "customer_id", "amount")
+    sides = moves.where(F.col("side") != "replaced").select(
+        "ingest_date", F.explode(F.array(signed(1, new), signed(-1, F.col("was")))).alias("c")
+    )
     return sides.where("c.row is not null").select("ingest_date", "c.sign", "c.row.txn_date", "c.row.customer_id", "c.row.amount")
 
 
@@ -232,6 +237,12 @@ def read_gold_after(spark: SparkSession, state: IncrementState, name: str, ddl:
     return merge_counted_totals(spark.createDataFrame([], ddl), applied, [key], count, total)
 
 
+def without_good_text(tagged: DataFrame) -> DataFrame:
+    """Rows to stage: the raw text of time, amount and file stays with quarantined rows; good rows have the typed values."""
+    bad = F.col("quarantine_reason").isNotNull()
+    return tagged.withColumns({c: F.when(bad, F.col(c)) for c in ("txn_ts", "amount", "src_file")}).drop("_known")
+
+
 def commit_batches(
     spark: SparkSession,
     state: IncrementState,
@@ -251,10 +262,10 @@ def commit_batches(
     version = f"{int(prev_version or 0) + 1:08d}"
     run_id = f"ingest-{batches[0].isoformat()}-{batches[-1].isoformat()}"
     rules = txn_rules() + [("bad_fk", ~F.col("_known"))]
-    typed = mark_known_keys(typed_txns(rows), known, ["customer_id"], "_known")
     # Type, check and stage the chunk once; everything below reads the staged copy.
+    typed = typed_txns(mark_known_keys_of_stored(rows, known, ["customer_id"], "_known"))
     staged_path = f"{state.root}/staging/v={version}"
-    write_overwrite(typed.withColumn("quarantine_reason", reason_of(rules)), staged_path)
+    write_overwrite(without_good_text(typed.withColumn("quarantine_reason", reason_of(rules))), staged_path)
     tagged = spark.read.parquet(staged_path)
 
     # Marks: one aggregate row per batch, read back as control values.
@@ -277,11 +288,7 @@ def commit_batches(
     )
     store = silver_store(spark, state)
     current = store.current_dates(committed_versions(spark, state))
-    entered, replaced = upsert_dated(store, current, good, version, f"{state.root}/changes/v={version}")
-
-    changes = batch_changes(good, entered, replaced)
-    write_overwrite(changes, f"{state.root}/staging/v={version}-changes")
-    changes = spark.read.schema(changes.schema).parquet(f"{state.root}/staging/v={version}-changes")
+    changes = batch_changes(upsert_dated(store, current, good, version, f"{state.root}/changes/v={version}"))
     merge_gold(spark, state, "gold_daily", GOLD_DAILY_DDL, changes, prev_version, version)
     merge_gold(spark, state, "gold_customer", GOLD_CUSTOMER_DDL, changes, prev_version, version)
 

@@ -18,8 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..operators.incremental import merge_counted_totals, signed_delta
-from ..operators.quality import mark_known_keys, reason_of
-from ..plans.increments import GOLD_CUSTOMER_DDL, GOLD_DAILY_DDL, IncrementState, silver_store, upsert_dated
+from ..operators.quality import mark_known_keys_of_stored, reason_of
+from ..plans.increments import (
+    GOLD_CUSTOMER_DDL, GOLD_DAILY_DDL, IncrementState, rows_moved, silver_store, upsert_dated, without_good_text,
+)
 from ..plans.ledger import txn_rules, typed_txns
 from ..sources.sinks import read_or_empty, write_overwrite
 from ..sources.tables import RAW_SCHEMAS
@@ -66,10 +68,10 @@ def apply_micro_batch(spark: SparkSession, state: IncrementState, batch: DataFra
         return
     prev = last_version(spark, state, before=batch_id)
     version = _version(batch_id)
-    typed = mark_known_keys(typed_txns(batch), known, ["customer_id"], "_known")
+    typed = typed_txns(mark_known_keys_of_stored(batch, known, ["customer_id"], "_known"))
     tagged = typed.withColumn("quarantine_reason", reason_of(txn_rules() + [("bad_fk", ~F.col("_known"))]))
     staged_path = f"{state.root}/staging/v={version}"
-    write_overwrite(tagged, staged_path)
+    write_overwrite(without_good_text(tagged), staged_path)
     staged = spark.read.parquet(staged_path)
 
     good = staged.where(F.col("quarantine_reason").isNull()).select(
@@ -78,7 +80,8 @@ def apply_micro_batch(spark: SparkSession, state: IncrementState, batch: DataFra
     )
     store = silver_store(spark, state)
     current = store.current_dates(committed_stream_versions(spark, state, before=batch_id))
-    entered, replaced = upsert_dated(store, current, good, version, f"{state.root}/changes/v={version}")
+    moves = upsert_dated(store, current, good, version, f"{state.root}/changes/v={version}")
+    entered, replaced = rows_moved(moves, "entered"), rows_moved(moves, "replaced")
     daily = merge_counted_totals(
         _read(spark, state, "gold_daily", GOLD_DAILY_DDL, prev),
         signed_delta(entered, replaced, ["txn_date"], "daily_txn_count", "daily_total_spend"),

@@ -1,5 +1,6 @@
 """Operators against brute-force versions on small made rows: rankings, salted joins, sketches, upserts."""
 
+import datetime as dt
 import random
 from decimal import Decimal
 
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.incremental import classify_changes, merge_counted_totals, signed_delta, upsert
 from ledgerlake.operators.joins import hot_keys, join_salted, join_within_days
+from ledgerlake.operators.quality import mark_known_keys, mark_known_keys_of_stored
 from ledgerlake.operators.ranking import dense_rank_desc, pick_per_key, rank_within, sample_rows, top_n_per_group
 from ledgerlake.operators.sketches import heavy_hitters
-from ledgerlake.plans.increments import apply_changes
+from ledgerlake.plans.increments import apply_changes, version_moves
 
 
 def _rows(df):
@@ -122,3 +124,24 @@ def test_classify_changes(spark):
     )
     got = dict((r[0], r[1]) for r in classify_changes(target, batch, "txn_id", ["v"], "txn_date").select("txn_id", "change_type").collect())
     assert got == {"a": "unchanged", "b": "updated", "c": "late", "d": "new"}
+
+
+def test_keys_of_stored_rows_are_marked_like_any(spark):
+    child = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c"), (3, None)], "k bigint, v string")
+    parents = spark.createDataFrame([(1,), (1,), (None,), (3,)], "k bigint")
+    found = sorted(map(tuple, mark_known_keys_of_stored(child, parents, ["k"]).collect()), key=str)
+    assert found == sorted(map(tuple, mark_known_keys(child, parents, ["k"]).collect()), key=str)
+    assert [r[2] for r in found].count(True) == 3
+
+
+def test_moves_follow_the_order_of_batches(spark):
+    """One pass tells what enters, what a later batch overtakes and what leaves; older versions and copies move nothing."""
+    columns = "txn_id string, customer_id bigint, txn_ts timestamp_ntz, txn_date date, amount decimal(18,2), merchant string, txn_type string, ingest_ts timestamp_ntz"
+    day = lambda n: dt.datetime(2025, 1, n)
+    row = lambda txn, n, amount: (txn, 1, day(1), day(1).date(), Decimal(amount), "m", None, day(n))
+    stored = spark.createDataFrame([row("old", 2, 5), row("same", 2, 5), row("newer", 9, 5)], columns)
+    good = [row("old", 3, 6), row("old", 3, 6), row("old", 4, 7), row("same", 2, 5), row("newer", 3, 6), row("new", 3, 1), row("new", 3, 2)]
+    good = spark.createDataFrame(good, columns).withColumn("ingest_date", F.to_date("ingest_ts"))
+    moves = version_moves(stored, good).select("txn_id", "side", F.col("amount").cast("int"), F.col("was.amount").cast("int")).collect()
+    assert sorted(map(tuple, moves), key=str) == sorted(
+        [("old", "passed", 6, 5), ("old", "entered", 7, 6), ("old", "replaced", 5, None), ("new", "entered", 2, None)], key=str)
