@@ -154,17 +154,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value.encoder()
-        for batch in at.pieces(batches, "ids"):
+        for batch in at.pieces(batches, "ids", 2 * BLOCK_BYTES):
             data, bounds = at.text_bytes(batch.column("ids"))
             bounds = bounds // np.dtype(id_type).itemsize
             bodies, spans = pack(data.view(id_type), bounds, encoder)
-            columns = [batch.column("place"), batch.column("doc_id"), pa.array(np.diff(bounds))]
-            columns += [pa.array(spans, pa.binary()), pa.array(bodies, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["place", "doc_id", "n", "spans", "body"])
+            columns = [batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(spans, pa.binary()), pa.array(bodies, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "spans", "body"])
 
-    coded = tokens.mapInArrow(code, "place bigint, doc_id bigint, n bigint, spans binary, body binary")
-    ordered = coded.repartitionByRange("place").sortWithinPartitions("place").drop("place")
-    ordered.mapInArrow(_blocks, BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
+    # Coded after the shuffle: finding the ranges reads the rows once more, which would code them twice.
+    ordered = tokens.repartitionByRange("place").sortWithinPartitions("place").select("doc_id", "ids")
+    ordered.mapInArrow(lambda batches: _blocks(code(batches)), BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
