@@ -42,7 +42,7 @@ from ..operators.incremental import DEFAULT_MARK, merge_counted_totals
 from ..operators.quality import failed, mark_known_keys_of_stored, reason_of
 from ..session import work_dir
 from ..sources import layout
-from ..sources.dated import DatedVersions
+from ..sources.dated import OPEN_PARTITIONS, DatedVersions
 from ..sources.sinks import read_or_empty, write_overwrite
 from ..sources.tables import RAW_SCHEMAS
 from .ledger import LAYERS_SQL, LEDGER_COLUMNS, LEDGER_VERSION_ORDER, Tables, passes_row_rules, txn_rules, typed_txns
@@ -136,22 +136,25 @@ def silver_store(spark: SparkSession, state: IncrementState) -> DatedVersions:
 def upsert_dated(store: DatedVersions, current: dict, good: DataFrame, version: str, stage: str) -> DataFrame:
     """Upsert good rows into a date-partitioned Silver, rewriting only the touched dates, as ``version``.
 
-    The dates that hold stored versions of the incoming keys are found by a two-column scan (txn_id, txn_date)
-    semi-joined with the incoming keys; only those dates are read in full. What moves (see :func:`version_moves`) is
-    staged under ``stage`` and returned; the touched dates are those of the rows that enter or leave.
+    A two-column scan (txn_id, txn_date) finds the stored versions of incoming keys, kept under ``stage``; only their
+    dates are read in full. What moves (see :func:`version_moves`) is written and returned: entering rows go straight to
+    their Silver partitions, and the stored rows that stay in the touched dates are carried over beside them.
     """
-    keys = good.select("txn_id")
-    old_dates = [r[0] for r in store.read(current).select("txn_id", "txn_date").join(keys, "txn_id", "left_semi")
-                 .select(store.partition_of("txn_date")).distinct().collect()]
-    stored = store.read(current, old_dates).join(keys, "txn_id", "left_semi")
-    moves = version_moves(stored, good)
-    write_overwrite(moves, stage, ["side"])
-    moves = good.sparkSession.read.schema(moves.schema).parquet(stage)
-    entered, replaced = rows_moved(moves, "entered"), rows_moved(moves, "replaced")
-    touched = [r[0] for r in entered.select(store.partition_of("txn_date")).union(replaced.select(store.partition_of("txn_date")))
-               .distinct().collect()]
-    rows = store.read(current, touched).join(replaced.select("txn_id"), "txn_id", "left_anti").unionByName(entered)
-    store.write(version, rows, touched)
+    spark, month = good.sparkSession, store.partition_of("txn_date")
+    stored = store.read(current, [])
+    if current:
+        met = store.read(current).select("txn_id", month.alias("month")).join(good.select("txn_id"), "txn_id", "left_semi")
+        write_overwrite(met, stage)
+        met = spark.read.schema(met.schema).parquet(stage)
+        old_dates = [r[0] for r in met.select("month").distinct().collect()]
+        stored = store.read(current, old_dates).join(met.select("txn_id"), "txn_id", "left_semi")
+    moves = version_moves(stored, good).withColumn("part_date", F.when(F.col("side") == "entered", month))
+    path = f"{store.root}/{version}"
+    write_overwrite(moves, path, ["side", "part_date"], open_files=OPEN_PARTITIONS)
+    moves = spark.read.schema(moves.schema).parquet(path).where(F.col("side") != "kept").drop("part_date")
+    touched = [r[0] for r in moves.where(F.col("side") != "passed").select(month).distinct().collect()]
+    kept = store.read(current, touched).join(rows_moved(moves, "replaced").select("txn_id"), "txn_id", "left_anti")
+    store.carry_over(version, kept if current else None, touched)
     return moves
 
 
@@ -206,7 +209,7 @@ def batch_changes(moves: DataFrame) -> DataFrame:
     """What each batch adds to Silver (``sign`` 1) and takes from it (-1), for batches applied in one commit."""
     signed = lambda sign, row: F.struct(F.lit(sign).cast("bigint").alias("sign"), row.alias("row"))
     new = F.struct("txn_date", "customer_id", "amount")
-    sides = moves.where(F.col("side") != "replaced").select(
+    sides = moves.where(F.col("side").isin("entered", "passed")).select(
         "ingest_date", F.explode(F.array(signed(1, new), signed(-1, F.col("was")))).alias("c")
     )
     return sides.where("c.row is not null").select("ingest_date", "c.sign", "c.row.txn_date", "c.row.customer_id", "c.row.amount")
@@ -237,6 +240,24 @@ def read_gold_after(spark: SparkSession, state: IncrementState, name: str, ddl:
     return merge_counted_totals(spark.createDataFrame([], ddl), applied, [key], count, total)
 
 
+COUNTS = ["rows_in_batch", "rows_good_fk", "rows_quarantine", "rows_bad_fk", "null_txn_id_count", "bad_amount_count",
+          "bad_timestamp_count"]
+
+
+def counts_by_date(tagged: DataFrame) -> DataFrame:
+    """Counts of checked rows per batch and transaction date (null for undated rows), in :data:`COUNTS`."""
+    reason = F.col("quarantine_reason")
+    return tagged.groupBy("ingest_date", "txn_date").agg(
+        F.count(F.lit(1)).alias("rows_in_batch"),
+        _count_if(reason.isNull()).alias("rows_good_fk"),
+        _count_if(reason.isNotNull() & (reason != "bad_fk")).alias("rows_quarantine"),
+        _count_if(reason == "bad_fk").alias("rows_bad_fk"),
+        _count_if(is_blank("txn_id")).alias("null_txn_id_count"),
+        _count_if(failed(F.col("amount_dec") <= F.lit(0))).alias("bad_amount_count"),
+        _count_if(F.col("txn_ts_ts").isNull()).alias("bad_timestamp_count"),
+    )
+
+
 def without_good_text(tagged: DataFrame) -> DataFrame:
     """Rows to stage: the raw text of time, amount and file stays with quarantined rows; good rows have the typed values."""
     bad = F.col("quarantine_reason").isNotNull()
@@ -262,24 +283,23 @@ def commit_batches(
     version = f"{int(prev_version or 0) + 1:08d}"
     run_id = f"ingest-{batches[0].isoformat()}-{batches[-1].isoformat()}"
     rules = txn_rules() + [("bad_fk", ~F.col("_known"))]
-    # Type, check and stage the chunk once; everything below reads the staged copy.
     typed = typed_txns(mark_known_keys_of_stored(rows, known, ["customer_id"], "_known"))
-    staged_path = f"{state.root}/staging/v={version}"
-    write_overwrite(without_good_text(typed.withColumn("quarantine_reason", reason_of(rules))), staged_path)
-    tagged = spark.read.parquet(staged_path)
+    tagged = typed.withColumn("quarantine_reason", reason_of(rules))
+    # Marks, run log and quality report all follow from one small table of counts.
+    counts_path = f"{state.root}/staging/v={version}"
+    counts = counts_by_date(tagged)
+    write_overwrite(counts, counts_path)
+    counts = spark.read.schema(counts.schema).parquet(counts_path)
 
     # Marks: one aggregate row per batch, read back as control values.
-    latest_good = dict(
-        tagged.where(F.col("quarantine_reason").isNull()).groupBy("ingest_date").agg(F.max("txn_date").alias("d")).collect()
-    )
+    latest_good = dict(counts.where("rows_good_fk > 0").groupBy("ingest_date").agg(F.max("txn_date")).collect())
     marks = marks_of(batches, latest_good if use_mark else {}, logged)
     marks_df = spark.createDataFrame(marks, "ingest_date date, watermark_before date, watermark_after date")
 
     candidate = F.col("txn_date").isNull() | (F.col("txn_date") >= F.col("watermark_before"))
     if not use_mark:
         candidate = F.lit(True)
-    staged = tagged.join(F.broadcast(marks_df), "ingest_date").withColumn("_candidate", candidate)
-    cand = staged.where(F.col("_candidate"))
+    cand = tagged.join(F.broadcast(marks_df), "ingest_date").where(candidate)
 
     # Silver: only the partitions touched by this commit are rewritten.
     good = cand.where(F.col("quarantine_reason").isNull()).select(
@@ -297,25 +317,11 @@ def commit_batches(
     write_overwrite(cand.where(F.col("quarantine_reason").isNotNull()).select(*raw_cols, "quarantine_reason", "ingest_date"),
                     f"{state.quarantine}/run_id={run_id}")
 
-    # Per-batch counts for the run log and the quality report, in one aggregate.
-    reason = F.col("quarantine_reason")
-    counts = staged.groupBy("ingest_date").agg(
-        F.count(F.lit(1)).alias("rows_in_batch"),
-        _count_if(F.col("_candidate")).alias("rows_candidates"),
-        _count_if(F.col("_candidate") & reason.isNull()).alias("rows_good_fk"),
-        _count_if(F.col("_candidate") & reason.isNotNull() & (reason != "bad_fk")).alias("rows_quarantine"),
-        _count_if(F.col("_candidate") & (reason == "bad_fk")).alias("rows_bad_fk"),
-        _count_if(F.col("_candidate") & is_blank("txn_id")).alias("null_txn_id_count"),
-        _count_if(F.col("_candidate") & failed(F.col("amount_dec") <= F.lit(0))).alias("bad_amount_count"),
-        _count_if(F.col("_candidate") & F.col("txn_ts_ts").isNull()).alias("bad_timestamp_count"),
-    )
-    counts_path = f"{state.root}/staging/v={version}-counts"
-    write_overwrite(counts, counts_path)
-    counts = spark.read.parquet(counts_path)
     # Batches without rows still get their run-log row.
-    counts = F.broadcast(marks_df).join(counts, "ingest_date", "left")
-    counts = counts.fillna(0, subset=["rows_in_batch", "rows_candidates", "rows_good_fk", "rows_quarantine", "rows_bad_fk",
-                                      "null_txn_id_count", "bad_amount_count", "bad_timestamp_count"])
+    counted = F.broadcast(marks_df).join(counts, "ingest_date", "left").groupBy(*marks_df.columns)
+    sums = {c: F.sum(c if c == "rows_in_batch" else F.when(candidate, F.col(c))) for c in COUNTS}
+    sums["rows_candidates"] = F.sum(F.when(candidate, F.col("rows_in_batch")))
+    counts = counted.agg(*[F.coalesce(n, F.lit(0)).alias(c) for c, n in sums.items()])
     report = counts.select(
         "ingest_date",
         F.col("null_txn_id_count"), F.col("bad_amount_count"), F.col("bad_timestamp_count"),

@@ -2,8 +2,12 @@
 
 Layout under ``root``::
 
-    <version>/part_date=<date>/*.parquet    rows of that partition as of that version (the date column is kept)
-    _manifest/version=<version>/*.parquet   (part_date, row_count) for every partition the version rewrote
+    <version>/side=entered/part_date=<date>/*.parquet   rows that the version brings (the date column is kept)
+    <version>/side=kept/part_date=<date>/*.parquet      rows carried over from the version before
+    _manifest/version=<version>/*.parquet               (part_date, row_count) for every partition the version rewrote
+
+A job that computes the entering rows may write them to their place itself, with columns and sides of its own beside
+them, and then call :meth:`DatedVersions.carry_over`: nothing is written twice.
 
 A partition holds one day or one calendar month of the date column (``granularity``); months give fewer,
 larger files, days rewrite less when changes concentrate on few days. A partition's current rows are those of
@@ -21,7 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .sinks import read_or_empty
+from .sinks import COMPRESSION, cluster_for_partitions, read_or_empty, write_overwrite
+
+# Partitions of one version that a task writes side by side: two years of months.
+OPEN_PARTITIONS = 24
 
 
 class DatedVersions:
@@ -59,7 +66,11 @@ class DatedVersions:
 
     def _paths(self, current: dict[dt.date, tuple[str, int]], dates: Iterable[dt.date] | None) -> list[str]:
         wanted = current.keys() if dates is None else {k for k in map(self.key_of, dates) if k in current}
-        return [f"{self.root}/{current[d][0]}/part_date={d.isoformat()}" for d in sorted(wanted) if current[d][1] > 0]
+        return [self._path(current[d][0], f"part_date={d.isoformat()}") for d in sorted(wanted) if current[d][1] > 0]
+
+    def _path(self, version: str, partition: str) -> str:
+        """Folders of a partition's rows: those that entered, those kept, or both."""
+        return f"{self.root}/{version}/side={{entered,kept}}/{partition}"
 
     def read(self, current: dict[dt.date, tuple[str, int]], dates: Iterable[dt.date] | None = None) -> DataFrame:
         """Current rows of the partitions holding ``dates`` (all when None); only those folders are scanned."""
@@ -72,14 +83,22 @@ class DatedVersions:
         """Write the complete new rows of the partitions holding the ``touched`` dates as ``version``, then its
         manifest. Every touched partition gets a manifest row, with 0 rows when nothing is left in it.
         """
+        rows = rows.withColumns({"side": F.lit("entered"), "part_date": self.partition_of(self.date_column)})
+        clustered = cluster_for_partitions(rows, ["part_date"])
+        clustered.write.mode("overwrite").option("compression", COMPRESSION).partitionBy("side", "part_date").parquet(f"{self.root}/{version}")
+        self._record(version, touched)
+
+    def carry_over(self, version: str, kept: DataFrame | None, touched: Iterable[dt.date]) -> None:
+        """Complete a ``version`` whose entering rows are in place with the ``kept`` rows of the touched partitions."""
+        if kept is not None:
+            kept = kept.withColumn("part_date", self.partition_of(self.date_column))
+            write_overwrite(kept, f"{self.root}/{version}/side=kept", ["part_date"], open_files=OPEN_PARTITIONS)
+        self._record(version, touched)
+
+    def _record(self, version: str, touched: Iterable[dt.date]) -> None:
         touched = sorted({self.key_of(d) for d in touched})
-        out = f"{self.root}/{version}"
-        n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        clustered = rows.withColumn("part_date", self.partition_of(self.date_column)).repartitionByRange(
-            n, "part_date", F.xxhash64(*[F.col(c) for c in rows.columns])
-        )
-        clustered.write.mode("overwrite").partitionBy("part_date").parquet(out)
-        written = self.spark.read.schema(StructType.fromDDL(self.ddl).add("part_date", "date")).parquet(out)
+        written = read_or_empty(self.spark, f"{self.root}/{version}", "side string, part_date date")
+        written = written.where(F.col("side").isin("entered", "kept"))
         counts = {r[0]: r[1] for r in written.groupBy("part_date").count().collect()}
         manifest = [(d, int(counts.get(d, 0))) for d in touched]
         (

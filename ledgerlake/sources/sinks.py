@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 # Partitions that a write task keeps open at a time; rows of further ones are sorted first.
 OPEN_FILES = 4
+# Codec of stored tables: about a quarter smaller than Parquet's usual one.
+COMPRESSION = "zstd"
 
 
 def cluster_for_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -30,14 +32,15 @@ def cluster_for_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFr
     return df.repartitionByRange(n, *[F.col(c) for c in partition_by], row_hash)
 
 
-def write_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster: bool = False) -> None:
+def write_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster: bool = False,
+                    open_files: int = OPEN_FILES) -> None:
     """Replace the dataset at ``path``; ``cluster`` first groups rows by partition value (many-valued keys)."""
     if partition_by and cluster:
         df = cluster_for_partitions(df, partition_by)
-    w = df.write.mode("overwrite")
+    w = df.write.mode("overwrite").option("compression", COMPRESSION)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    with _open_files(df.sparkSession, 0 if cluster else OPEN_FILES):
+    with _open_files(df.sparkSession, 0 if cluster else open_files):
         w.parquet(path)
 
 
@@ -74,7 +77,7 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
     A dataset that does not exist yet is written directly, without the staging step of partition-wise
     overwrite, which gives the same result.
     """
-    w = cluster_for_partitions(df, partition_by).write.mode("overwrite")
+    w = cluster_for_partitions(df, partition_by).write.mode("overwrite").option("compression", COMPRESSION)
     if path_exists(df.sparkSession, path):
         w = w.option("partitionOverwriteMode", "dynamic")
     w.partitionBy(*partition_by).parquet(path)

@@ -219,3 +219,21 @@ def test_gold_after_every_batch_equals_silver_then(spark, batches_per_commit):
                 want[str(row[k])] = (n + 1, total + row[2])
             got = increments.read_gold_after(spark, state, name, ddl, batch).collect()
             assert {str(r[0]): (r[1], float(r[2])) for r in got} == want
+
+
+def _copies_stored(spark, root):
+    """How often each transaction is stored in the files of a state folder."""
+    files = spark.read.schema("txn_id string").option("recursiveFileLookup", True).parquet(root)
+    return {r[0]: r[1] for r in files.where("txn_id is not null").groupBy("txn_id").count().collect()}
+
+
+FEED = [(t, 1, f"2024-0{m}-01 10:00:00", "5.00", "Shop", "purchase", dt.datetime(2024, m, 2), "f") for t, m in [("a", 1), ("b", 2), ("c", 2)]]
+
+
+def test_increment_stores_each_row_once_beside_bronze(spark):
+    state = increments.IncrementState(work_dir(spark, "increment_stored_once"))
+    bronze = f"{work_dir(spark, 'increment_stored_once')}/bronze"
+    layout.land(spark.createDataFrame(FEED, RAW_SCHEMAS["txn_feed"]), bronze, "ingest_date", "ingest_ts")
+    bronze = layout.read_landed(spark, bronze, RAW_SCHEMAS["txn_feed"], "ingest_date")
+    increments.run_increments(spark, bronze, spark.createDataFrame([(1,)], "customer_id bigint"), state)
+    assert _copies_stored(spark, state.root) == {"a": 1, "b": 1, "c": 1}
