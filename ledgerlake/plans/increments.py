@@ -3,7 +3,7 @@ quarantine, keyed upsert, additive Gold and an audit trail.
 
 State lives in one folder:
 
-``silver/<version>/part_date=..``
+``silver/<version>/side=../part_date=..``
     Silver as date partitions: a commit rewrites only the dates holding rows that enter or leave, as a new
     version of those dates (see :class:`ledgerlake.sources.dated.DatedVersions`).
 ``gold_daily/v=<version>``, ``gold_customer/v=<version>``
@@ -258,12 +258,6 @@ def counts_by_date(tagged: DataFrame) -> DataFrame:
     )
 
 
-def without_good_text(tagged: DataFrame) -> DataFrame:
-    """Rows to stage: the raw text of time, amount and file stays with quarantined rows; good rows have the typed values."""
-    bad = F.col("quarantine_reason").isNotNull()
-    return tagged.withColumns({c: F.when(bad, F.col(c)) for c in ("txn_ts", "amount", "src_file")}).drop("_known")
-
-
 def commit_batches(
     spark: SparkSession,
     state: IncrementState,

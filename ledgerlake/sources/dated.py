@@ -23,7 +23,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from .sinks import COMPRESSION, cluster_for_partitions, read_or_empty, write_overwrite
 

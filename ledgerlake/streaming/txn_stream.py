@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from ..operators.incremental import merge_counted_totals, signed_delta
 from ..operators.quality import mark_known_keys_of_stored, reason_of
 from ..plans.increments import (
-    GOLD_CUSTOMER_DDL, GOLD_DAILY_DDL, IncrementState, rows_moved, silver_store, upsert_dated, without_good_text,
+    GOLD_CUSTOMER_DDL, GOLD_DAILY_DDL, IncrementState, rows_moved, silver_store, upsert_dated,
 )
 from ..plans.ledger import txn_rules, typed_txns
 from ..sources.sinks import read_or_empty, write_overwrite
@@ -70,11 +70,8 @@ def apply_micro_batch(spark: SparkSession, state: IncrementState, batch: DataFra
     version = _version(batch_id)
     typed = typed_txns(mark_known_keys_of_stored(batch, known, ["customer_id"], "_known"))
     tagged = typed.withColumn("quarantine_reason", reason_of(txn_rules() + [("bad_fk", ~F.col("_known"))]))
-    staged_path = f"{state.root}/staging/v={version}"
-    write_overwrite(without_good_text(tagged), staged_path)
-    staged = spark.read.parquet(staged_path)
 
-    good = staged.where(F.col("quarantine_reason").isNull()).select(
+    good = tagged.where(F.col("quarantine_reason").isNull()).select(
         "txn_id", "customer_id", F.col("txn_ts_ts").alias("txn_ts"), "txn_date", F.col("amount_dec").alias("amount"),
         "merchant", "txn_type", "ingest_ts",
     )
@@ -95,17 +92,15 @@ def apply_micro_batch(spark: SparkSession, state: IncrementState, batch: DataFra
     )
     write_overwrite(customers, state.table("gold_customer", version))
     raw_cols = ["txn_id", "customer_id", "txn_ts", "amount", "merchant", "txn_type", "ingest_ts", "src_file"]
-    write_overwrite(staged.where(F.col("quarantine_reason").isNotNull()).select(*raw_cols, "quarantine_reason"),
+    write_overwrite(tagged.where(F.col("quarantine_reason").isNotNull()).select(*raw_cols, "quarantine_reason"),
                     f"{state.quarantine}/batch_id={batch_id}")
-    counts = staged.agg(
+    counts = tagged.agg(
         F.count(F.lit(1)).alias("rows_in_batch"),
         F.count_if(F.col("quarantine_reason").isNull()).cast("bigint").alias("rows_good"),
         F.count_if(F.col("quarantine_reason").isNotNull()).cast("bigint").alias("rows_quarantine"),
     ).first()
-    sides = entered.select(F.lit(1).alias("_e"), F.lit(0).alias("_r")).unionByName(
-        replaced.select(F.lit(0).alias("_e"), F.lit(1).alias("_r"))
-    ).agg(F.coalesce(F.sum("_e"), F.lit(0)), F.coalesce(F.sum("_r"), F.lit(0))).first()
-    log_row = (dt.datetime.now(), counts[0], counts[1], counts[2], int(sides[0]), int(sides[1]), version)
+    sides = dict(moves.groupBy("side").count().collect())
+    log_row = (dt.datetime.now(), counts[0], counts[1], counts[2], sides.get("entered", 0), sides.get("replaced", 0), version)
     log = spark.createDataFrame([log_row], STREAM_LOG_DDL.rsplit(",", 1)[0])
     write_overwrite(log, f"{state.run_log}/batch_id={batch_id}")
 

@@ -230,6 +230,18 @@ def _copies_stored(spark, root):
 FEED = [(t, 1, f"2024-0{m}-01 10:00:00", "5.00", "Shop", "purchase", dt.datetime(2024, m, 2), "f") for t, m in [("a", 1), ("b", 2), ("c", 2)]]
 
 
+def test_micro_batch_stores_each_row_once(spark):
+    state = increments.IncrementState(work_dir(spark, "stream_stored_once"))
+    known = spark.createDataFrame([(1,)], "customer_id bigint")
+    apply_micro_batch(spark, state, spark.createDataFrame(FEED, RAW_SCHEMAS["txn_feed"]), 0, known)
+    assert _copies_stored(spark, state.root) == {"a": 1, "b": 1, "c": 1}
+    # The second version of b moves it to March; c stays in February and is carried over.
+    later = [("b", 1, "2024-03-01 10:00:00", "7.00", "Shop", "purchase", dt.datetime(2024, 3, 2), "f")]
+    apply_micro_batch(spark, state, spark.createDataFrame(later, RAW_SCHEMAS["txn_feed"]), 1, known)
+    silver = read_latest(spark, state, "silver", increments.SILVER_DDL).select("txn_id", F.month("txn_date")).collect()
+    assert sorted(map(tuple, silver)) == [("a", 1), ("b", 3), ("c", 2)]
+
+
 def test_increment_stores_each_row_once_beside_bronze(spark):
     state = increments.IncrementState(work_dir(spark, "increment_stored_once"))
     bronze = f"{work_dir(spark, 'increment_stored_once')}/bronze"
