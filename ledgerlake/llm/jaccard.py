@@ -410,7 +410,8 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     more = verified_links(rest, nodes, docs, width)
     if not more.isEmpty():
-        found = connected_components(links.unionByName(more))
+        # One link to its component's smallest node stands for all earlier links of a node.
+        found = connected_components(more.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     named = nodes.join(found, "node", "left").select("node", "doc_id", part)
     smallest = named.groupBy("part").agg(F.min("doc_id").alias("component_id"))
