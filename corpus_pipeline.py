@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.llm import decontaminate, jaccard, linecrf, mixing, tokenfiles
-from ledgerlake.session import work_dir
+from ledgerlake.session import small_batches, work_dir
 from ledgerlake.sources.sinks import materialize
 
 
@@ -54,6 +54,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for i, (_, stage) in enumerate(STAGES):
-        docs = materialize(stage(spark, docs, sf_dir), work_dir(spark, f"corpus_stage_{i}"))
+    with small_batches(spark):
+        for i, (_, stage) in enumerate(STAGES):
+            docs = materialize(stage(spark, docs, sf_dir), work_dir(spark, f"corpus_stage_{i}"))
     return docs

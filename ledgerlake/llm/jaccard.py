@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm import arrowtext as at
 from ledgerlake.llm.components import connected_components
 from ledgerlake.operators.joins import broadcast_if_small
-from ledgerlake.session import work_dir
+from ledgerlake.session import small_batches, work_dir
 from ledgerlake.sources.sinks import materialize
 
 SHINGLE_WORDS = 5
@@ -382,6 +382,11 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     Documents link when the Jaccard similarity of their shingle sets is at least 0.8. ``docs`` needs a unique
     ``doc_id`` and ``text``. A null text or one without words has no shingles and links with nothing.
     """
+    with small_batches(docs.sparkSession):
+        return _linked(docs, width)
+
+
+def _linked(docs: DataFrame, width: int) -> DataFrame:
     spark = docs.sparkSession
     members = materialize(describe(docs, width), work_dir(spark, "shingles"))
     filled = members.where("n_shingles > 0")

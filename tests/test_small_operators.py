@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parse import parse_amount
@@ -12,7 +13,7 @@ from ledgerlake.operators.layout import checkpoint_result, partition_row_counts,
 from ledgerlake.operators.quality import (
     audit_join, profile_counts, split_any_flag, split_cast_failures, split_required,
 )
-from ledgerlake.session import work_dir
+from ledgerlake.session import small_batches, work_dir
 from ledgerlake.sources.sinks import write_append, write_overwrite
 from ledgerlake.sources.tables import read_partition, sql_over_views
 
@@ -123,3 +124,16 @@ def test_dense_rank_over_many_partitions(spark):
     want = rows.where("v is not null").withColumn("r", F.dense_rank().over(Window.orderBy(F.desc("v"))).cast("bigint"))
     assert got.where("v is not null").exceptAll(want).count() == 0 and got.count() == 3000
     assert got.where("v is null and r is null").count() == 60
+
+
+def test_small_batches_bound_what_python_gets_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    with small_batches(spark, 100_000):
+        found = spark.range(0, 1000, 1, 1).select(F.repeat(F.lit("x"), 1000)).mapInArrow(sizes, "size bigint").collect()
+    assert len(found) >= 10 and max(r.size for r in found) <= 110_000
+    assert spark.conf.get(name) == before
