@@ -20,13 +20,14 @@ def _c(c: str | Column) -> Column:
 
 
 def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], largest: bool = True,
-                 columns: Sequence[str] | None = None) -> DataFrame:
+                 columns: Sequence[str] | None = None, few_versions: bool = False) -> DataFrame:
     """One row per key: the row with the greatest (or least) ``order`` tuple, keeping ``columns``.
 
     Comparison is left to right with nulls lowest. Other atomic columns follow as further tie-breaks, so the
     pick is deterministic and exact copies collapse into one row. The filter on ``row_number() = 1`` lets Spark
     keep one row per key inside every task before the shuffle (WindowGroupLimit), so a hot key sends one row
-    per task.
+    per task. That sorts each task's whole input, which takes memory with its size and saves nothing where keys have
+    ``few_versions``: their rows are sorted only after the shuffle, a partition at a time.
     """
     cols = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
     rest = [c for c in cols if c not in order]
@@ -36,6 +37,8 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], large
     w = Window.partitionBy(*keys).orderBy(*[direction(c) for c in [*order, *ties]])
     named = [c for c in order if c in cols]
     out = df.select(*keys, *named, *rest, *[c for c in order if c not in cols and c not in keys])
+    if few_versions:
+        out = out.repartition(*keys)
     out = out.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == F.lit(1))
     return out.select(*keys, *named, *rest)
 

@@ -159,7 +159,8 @@ LEDGER_VERSION_ORDER = ["ingest_ts", "amount", "merchant", "customer_id", "txn_t
 
 def latest_versions(good: DataFrame) -> DataFrame:
     """One row per txn_id: its winning version by :data:`LEDGER_VERSION_ORDER`."""
-    picked = pick_per_key(good, ["txn_id"], LEDGER_VERSION_ORDER, columns=[c for c in LEDGER_COLUMNS if c != "txn_id"])
+    picked = pick_per_key(good, ["txn_id"], LEDGER_VERSION_ORDER, columns=[c for c in LEDGER_COLUMNS if c != "txn_id"],
+                          few_versions=True)
     return picked.withColumn("txn_date", F.to_date("txn_ts")).select(*LEDGER_COLUMNS)
 
 

@@ -145,3 +145,17 @@ def test_moves_follow_the_order_of_batches(spark):
     moves = version_moves(stored, good).select("txn_id", "side", F.col("amount").cast("int"), F.col("was.amount").cast("int")).collect()
     assert sorted(map(tuple, moves), key=str) == sorted(
         [("old", "passed", 6, 5), ("old", "entered", 7, 6), ("old", "replaced", 5, None), ("new", "entered", 2, None)], key=str)
+
+
+def _before_the_shuffle(df):
+    """The part of the plan that runs before the rows are dealt by key."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(k") == 1
+    return plan.split("Exchange hashpartitioning(k")[1]
+
+
+def test_few_versions_are_sorted_only_after_the_shuffle(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 3), ("a", 3), ("b", 2), (None, 5), (None, 4)], "k string, v int")
+    picked = pick_per_key(df, ["k"], ["v"], few_versions=True)
+    assert "Sort" not in _before_the_shuffle(picked)
+    assert sorted(map(tuple, picked.collect()), key=str) == sorted([("a", 3), ("b", 2), (None, 5)], key=str)
