@@ -50,7 +50,18 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Se
     """
     cols = target.columns
     both = target.unionByName(changes.select(*cols))
-    return pick_per_key(both, list(keys), list(order), columns=[c for c in cols if c not in keys]).select(*cols)
+    rest = [c for c in cols if c not in keys]
+    return pick_per_key(both, list(keys), list(order), columns=rest, few_versions=True).select(*cols)
+
+
+def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows that only one of two versions of a table has, with ``count``: how many more times it has them.
+
+    Both versions are dealt by ``keys`` first and compared a partition at a time, so no task holds the rows of a large file.
+    """
+    sides = before.withColumn("_side", F.lit(1)).unionByName(after.withColumn("_side", F.lit(-1)))
+    counts = sides.repartition(*keys).groupBy(*before.columns).agg(F.abs(F.sum("_side")).alias("count"))
+    return counts.where(F.col("count") > 0)
 
 
 def upsert_replace(

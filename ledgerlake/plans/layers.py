@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import to_money_total, wall_clock
 from ..operators import aggregates as agg
-from ..operators.incremental import classify_changes, upsert, upsert_replace
+from ..operators.incremental import changed_rows, classify_changes, upsert, upsert_replace
 from ..operators.ranking import pick_per_key
 from ..session import work_dir
 from ..sources import layout
@@ -209,7 +209,8 @@ def _split_at_cut(t: Tables) -> tuple[DataFrame, DataFrame]:
     """Target ledger from rows landed before the cut, and the distinct good rows landed at or after it."""
     feed = t.txn_feed
     target = ledger(feed.where(F.col("ingest_ts") < wall_clock(CUT)), t.known_customers)
-    later = feed.where(F.col("ingest_ts") >= wall_clock(CUT)).dropDuplicates()
+    # Dealt by key first: copies are dropped a partition at a time, not among all rows of a task's files.
+    later = feed.where(F.col("ingest_ts") >= wall_clock(CUT)).repartition("txn_id", "ingest_ts").dropDuplicates()
     return target, good_txns(later, t.known_customers)
 
 
@@ -236,11 +237,12 @@ def replay_check(spark: SparkSession, base: str) -> DataFrame:
     """Upsert the good rows landed from 2025-07-01 into the earlier ledger twice and compare the results."""
     target, changes = _split_at_cut(Tables(spark, base))
     root = work_dir(spark, "replay_check")
+    changes = materialize(changes, f"{root}/changes")
     t1 = materialize(upsert(target, changes, ["txn_id"], LEDGER_VERSION_ORDER), f"{root}/t1")
     t2 = materialize(upsert(t1, changes, ["txn_id"], LEDGER_VERSION_ORDER), f"{root}/t2")
-    dup = t2.groupBy("txn_id").count().where(F.col("count") > 1)
-    changed = t1.exceptAll(t2).unionByName(t2.exceptAll(t1))
-    counts = [t1.count(), t2.count(), dup.count(), changed.count()]
+    dup = t2.repartition("txn_id").groupBy("txn_id").count().where(F.col("count") > 1)
+    changed = changed_rows(t1, t2, ["txn_id"]).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    counts = [t1.count(), t2.count(), dup.count(), changed]
     return spark.createDataFrame([tuple(counts)], "rows_after_first bigint, rows_after_replay bigint, duplicate_keys bigint, changed_rows bigint")
 
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.incremental import classify_changes, merge_counted_totals, signed_delta, upsert
+from ledgerlake.operators.incremental import changed_rows, classify_changes, merge_counted_totals, signed_delta, upsert
 from ledgerlake.operators.joins import hot_keys, join_salted, join_within_days
 from ledgerlake.operators.quality import mark_known_keys, mark_known_keys_of_stored
 from ledgerlake.operators.ranking import dense_rank_desc, pick_per_key, rank_within, sample_rows, top_n_per_group
@@ -158,4 +158,14 @@ def test_few_versions_are_sorted_only_after_the_shuffle(spark):
     df = spark.createDataFrame([("a", 1), ("a", 3), ("a", 3), ("b", 2), (None, 5), (None, 4)], "k string, v int")
     picked = pick_per_key(df, ["k"], ["v"], few_versions=True)
     assert "Sort" not in _before_the_shuffle(picked)
+    assert "Sort" not in _before_the_shuffle(upsert(df, df, ["k"], ["v"]))
     assert sorted(map(tuple, picked.collect()), key=str) == sorted([("a", 3), ("b", 2), (None, 5)], key=str)
+
+
+def test_changed_rows_count_copies_and_nulls(spark):
+    before = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), (None, 2), ("c", 3)], "k string, v int")
+    after = spark.createDataFrame([("a", 1), ("b", None), (None, 2), ("c", 4)], "k string, v int")
+    changed = changed_rows(before, after, ["k"])
+    assert "Aggregate" not in _before_the_shuffle(changed)
+    assert _rows(changed) == [("a", 1, 1), ("c", 3, 1), ("c", 4, 1)]
+    assert _rows(changed_rows(after, after, ["k"])) == []
